@@ -9,13 +9,17 @@ and return the written result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.plans import forwards as fw
 from gridlens.plans import fundamentals as fd
 from gridlens.plans import prices as pr
 from gridlens.plans import spot as sp
 from gridlens.plans import studies as st
-from gridlens.sources.tables import MarketTables
+from gridlens.session import run_folder
+from gridlens.sources import ingest, relational
+from gridlens.sources.tables import MarketTables, table_path
+from gridlens.streaming import hourly
 
 
 def _t(spark: SparkSession, base: str) -> MarketTables:
@@ -312,3 +316,92 @@ def dart_fundamentals_regression(spark: SparkSession, base: str) -> DataFrame:
     return st.dart_fundamentals_regression(on_peak_daily_dart(spark, base),
                                            renewables_daily(spark, base),
                                            load_actuals(spark, base), outage_totals(spark, base))
+
+
+# Loads, exports and maintained tables ------------------------------------------
+
+def negative_basis_days(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery days with a deeply negative two-week basis, exported as CSV
+    for review under the shared folder; returns the exported rows."""
+    rows = st.negative_basis_days(forward_basis(spark, base))
+    return ingest.export_rows(rows, f"{run_folder(spark, 'negative_basis_days')}/export")
+
+
+def storage_report_ingest(spark: SparkSession, base: str) -> DataFrame:
+    reports = ingest.read_storage_reports(spark, table_path(base, "gas_storage"))
+    return ingest.ingest_storage_reports(spark, reports,
+                                         f"{run_folder(spark, 'storage')}/gas_storage")
+
+
+def price_obs_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    curated, _ = ingest.ingest_price_obs(spark, t.price_obs, t.price_curves,
+                                         run_folder(spark, "price_obs"))
+    return curated
+
+
+def forecast_obs_ingest(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    curated, _ = ingest.ingest_forecast_obs(spark, t.forecast_obs, t.forecast_curves,
+                                            run_folder(spark, "forecast_obs"))
+    return curated
+
+
+def forward_settlement_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the settlement files under ``base`` into a new settlement table."""
+    t = _t(spark, base)
+    return ingest.upsert_settlements(spark, t.forward_prices, t.forwards,
+                                     f"{run_folder(spark, 'settlements')}/table", exists=False)
+
+
+def relational_price_extract(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return relational.extract_rt_hub_prices(t.price_obs, t.price_curves)
+
+
+def rt_hub_price_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the maintained RT hub table over the observation files in ``base``
+    until they are all processed, then return the table."""
+    out = run_folder(spark, "rt_hub_prices")
+    stream = hourly.price_obs_stream(spark, base, "price_obs.parquet")
+    hourly.start_rt_hub_prices(stream, _t(spark, base).price_curves, out).awaitTermination()
+    return hourly.read_rt_hub_prices(spark, out)
+
+
+def hub_settlement_stream(spark: SparkSession, base: str) -> DataFrame:
+    out = run_folder(spark, "hub_settlements")
+    stream = hourly.settlement_feed_stream(spark, base, "settlement_feed.parquet")
+    hourly.start_hub_settlements(stream, out).awaitTermination()
+    return hourly.read_hub_settlements(spark, out)
+
+
+REFRESH_DATASETS = {
+    "day_ahead_hub_prices": day_ahead_hub_prices, "real_time_hub_prices": real_time_hub_prices,
+    "dart_spread": dart_spread, "on_peak_daily_dart": on_peak_daily_dart,
+    "hub_hourly_settlement": hub_hourly_settlement, "load_actuals": load_actuals,
+    "load_forecasts": load_forecasts, "load_forecast_error": load_forecast_error,
+    "renewable_forecast": renewable_forecast, "renewable_actuals": renewable_actuals,
+    "temperature_forecast": temperature_forecast, "outage_totals": outage_totals,
+    "wind_generation": wind_generation, "forward_curve": forward_curve,
+    "gas_forward_curve": gas_forward_curve, "gas_nearby_contracts": gas_nearby_contracts,
+    "north_power_forwards": north_power_forwards, "north_heat_rate": north_heat_rate,
+    "west_heat_rate": west_heat_rate,
+}
+
+
+def market_dataset_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the spot, fundamentals and forward datasets and write each as a
+    Parquet table under ``out_dir`` (default: a new folder under the shared
+    folder). Returns one row per dataset: name, path and row count, counted
+    from the written table."""
+    out_dir = out_dir or run_folder(spark, "market_datasets")
+    summaries = []
+    for name, build in REFRESH_DATASETS.items():
+        path = f"{out_dir}/{name}"
+        build(spark, base).write.mode("overwrite").parquet(path)
+        summaries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows"))
+    result = summaries[0]
+    for s in summaries[1:]:
+        result = result.unionByName(s)
+    return result
