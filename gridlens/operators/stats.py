@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,26 +21,31 @@ def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair, self-pairs included.
 
     Each pair uses the rows where both columns are present. ``corr`` is null
-    with fewer than two such rows or when either column is constant on them;
-    ``n`` counts those rows. Co-moments come from Spark's numerically stable
-    ``regr_*`` aggregates, computed once per unordered pair in a single pass.
-    Output: ``col_a, col_b, corr, n``.
+    with fewer than two such rows or when either column is constant on them
+    (minimum equal to maximum, tested exactly rather than through a variance
+    that carries rounding noise); ``n`` counts those rows. Co-moments come
+    from Spark's ``regr_*`` aggregates, computed once per unordered pair in a
+    single pass. Output: ``col_a, col_b, corr, n``.
     """
     cols = list(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     aggs = []
     for k, (a, b) in enumerate(pairs):
         x, y = F.col(a), F.col(b)
+        both = x.isNotNull() & y.isNotNull()
         aggs += [F.regr_sxy(y, x).alias(f"sxy{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
-                 F.regr_syy(y, x).alias(f"syy{k}"), F.regr_count(y, x).alias(f"n{k}")]
+                 F.regr_syy(y, x).alias(f"syy{k}"), F.regr_count(y, x).alias(f"n{k}"),
+                 (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias(f"vx{k}"),
+                 (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias(f"vy{k}")]
     moments = df.agg(*aggs)
     rows = []
     for k, (a, b) in enumerate(pairs):
         sxy, sxx, syy = F.col(f"sxy{k}"), F.col(f"sxx{k}"), F.col(f"syy{k}")
-        corr = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+        varies = F.col(f"vx{k}") & F.col(f"vy{k}") & (sxx > 0) & (syy > 0)
+        corr = F.when(varies, sxy / F.sqrt(sxx * syy))
         # Clip rounding noise so a column with itself reads exactly one.
-        corr = F.when(F.lit(a == b) & corr.isNotNull(), F.lit(1.0)).otherwise(
-            F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)))
+        clipped = F.lit(1.0) if a == b else F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))
+        corr = F.when(corr.isNotNull(), clipped)
         n = F.coalesce(F.col(f"n{k}"), F.lit(0)).cast("long")
         rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                              corr.alias("corr"), n.alias("n")))
@@ -124,7 +129,3 @@ def sign_runs(df: DataFrame, order: str, value: str, by: Sequence[str] = ()) ->
     return signed.groupBy(*by, "sign", "_run").agg(
         F.min(order).alias("run_start"), F.max(order).alias("run_end"),
         F.count(F.lit(1)).alias("hours"), F.sum(value).alias("total")).drop("_run")
-
-
-def column_or_name(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c

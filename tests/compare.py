@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import duckdb
 import numpy as np
 import pandas as pd
@@ -14,6 +12,7 @@ TABLES = ["price_curves", "price_obs", "forecast_curves", "forecast_obs", "forwa
 
 
 def duckdb_result(base: str, sql: str) -> pd.DataFrame:
+    """Run ``sql`` in DuckDB with every raw table of ``base`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -21,81 +20,58 @@ def duckdb_result(base: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else float(v)
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, pd.Timestamp):
-        return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
-    if hasattr(v, "isoformat") and not hasattr(v, "hour"):
-        import datetime as dt
-        return dt.datetime(v.year, v.month, v.day)
-    if isinstance(v, (pd.Timestamp,)):
-        return v.to_pydatetime()
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def _normalise(col: pd.Series) -> pd.Series:
+    if pd.api.types.is_datetime64_any_dtype(col):
+        col = col.dt.tz_localize(None) if getattr(col.dt, "tz", None) is not None else col
+        return col.astype("datetime64[us]")
+    if col.dtype == object:
+        sample = col.dropna()
+        if len(sample) and hasattr(sample.iloc[0], "year"):
+            return pd.to_datetime(col).astype("datetime64[us]")
+        return col.astype("string")
+    if pd.api.types.is_bool_dtype(col):
+        return col.astype("float64")
+    if pd.api.types.is_numeric_dtype(col):
+        return col.astype("float64")
+    return col
 
 
-def _key(row: tuple) -> tuple:
-    k = []
-    for v in row:
-        if v is None:
-            k.append((0, ""))
-        elif isinstance(v, float):
-            k.append((1, f"{round(v, 4):.4f}"))
-        else:
-            k.append((1, str(v)))
-    return tuple(k)
-
-
-def _close(a, b, rel: float, abs_: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-        except (TypeError, ValueError):
-            return False
-    return a == b
+def _sort_key(col: pd.Series) -> pd.Series:
+    if pd.api.types.is_float_dtype(col):
+        return col.round(4).fillna(-1e300)
+    if pd.api.types.is_datetime64_any_dtype(col):
+        return col.fillna(pd.Timestamp("1677-09-22"))
+    return col.fillna("\x00")
 
 
 def compare_frames(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e-6,
                    abs_: float = 1e-6) -> str | None:
-    """None when equal as multisets of rows, else a description."""
+    """None when the two frames hold the same multiset of rows, else why not.
+
+    Floats compare with a tolerance and NaN equals null.
+    """
     if list(spark_pdf.columns) != list(duck_pdf.columns):
         return f"columns differ: {list(spark_pdf.columns)} vs {list(duck_pdf.columns)}"
     if len(spark_pdf) != len(duck_pdf):
-        return f"row counts differ: spark {len(spark_pdf)} vs sql {len(duck_pdf)}"
+        return f"row counts differ: {len(spark_pdf)} vs {len(duck_pdf)}"
+    if len(spark_pdf) == 0:
+        return None
     cols = list(spark_pdf.columns)
-    a = sorted(_rows(spark_pdf, cols), key=_key)
-    b = sorted(_rows(duck_pdf, cols), key=_key)
-    bad = 0
-    first = None
-    for x, y in zip(a, b):
-        if not all(_close(u, v, rel, abs_) for u, v in zip(x, y)):
-            bad += 1
-            if first is None:
-                first = (x, y)
-    if bad:
-        return f"{bad} of {len(a)} rows differ; first: spark {first[0]} vs sql {first[1]}"
+    a = pd.DataFrame({c: _normalise(spark_pdf[c].reset_index(drop=True)) for c in cols})
+    b = pd.DataFrame({c: _normalise(duck_pdf[c].reset_index(drop=True)) for c in cols})
+    keys = [f"_k{i}" for i in range(len(cols))]
+    a = a.assign(**{k: _sort_key(a[c]) for k, c in zip(keys, cols)}).sort_values(keys, kind="stable")
+    b = b.assign(**{k: _sort_key(b[c]) for k, c in zip(keys, cols)}).sort_values(keys, kind="stable")
+    for c in cols:
+        x, y = a[c].to_numpy(), b[c].to_numpy()
+        if pd.api.types.is_float_dtype(a[c]):
+            ok = np.isclose(x, y, rtol=rel, atol=abs_, equal_nan=True)
+        else:
+            xn, yn = pd.isna(a[c]).to_numpy(), pd.isna(b[c]).to_numpy()
+            ok = (xn & yn) | (~xn & ~yn & (a[c].fillna(a[c].iloc[0]).to_numpy() ==
+                                          b[c].fillna(b[c].iloc[0]).to_numpy()))
+        if not ok.all():
+            i = int(np.argmin(ok))
+            return (f"column {c}: {int((~ok).sum())} of {len(ok)} rows differ; first "
+                    f"{a[cols].iloc[i].to_dict()} vs {b[cols].iloc[i].to_dict()}")
     return None
