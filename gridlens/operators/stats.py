@@ -23,36 +23,44 @@ def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Each pair uses the rows where both columns are present. ``corr`` is null
     with fewer than two such rows or when either column is constant on them
     (minimum equal to maximum, tested exactly rather than through a variance
-    that carries rounding noise); ``n`` counts those rows. Co-moments come
-    from Spark's ``regr_*`` aggregates, computed once per unordered pair in a
-    single pass. Output: ``col_a, col_b, corr, n``.
+    that carries rounding noise); ``n`` counts those rows. Output:
+    ``col_a, col_b, corr, n``.
+
+    Each row is stacked into one ``(pair, x, y)`` row per unordered pair and
+    a grouped aggregate over the pair id computes the co-moments with Spark's
+    ``regr_*`` functions; the aggregate is partial on every partition and
+    stays within generated code however many columns there are.
     """
     cols = list(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = F.col(a), F.col(b)
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [F.regr_sxy(y, x).alias(f"sxy{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
-                 F.regr_syy(y, x).alias(f"syy{k}"), F.regr_count(y, x).alias(f"n{k}"),
-                 (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias(f"vx{k}"),
-                 (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias(f"vy{k}")]
-    moments = df.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        sxy, sxx, syy = F.col(f"sxy{k}"), F.col(f"sxx{k}"), F.col(f"syy{k}")
-        varies = F.col(f"vx{k}") & F.col(f"vy{k}") & (sxx > 0) & (syy > 0)
-        corr = F.when(varies, sxy / F.sqrt(sxx * syy))
-        # Clip rounding noise so a column with itself reads exactly one.
-        clipped = F.lit(1.0) if a == b else F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))
-        corr = F.when(corr.isNotNull(), clipped)
-        n = F.coalesce(F.col(f"n{k}"), F.lit(0)).cast("long")
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                             corr.alias("corr"), n.alias("n")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                 corr.alias("corr"), n.alias("n")))
-    return moments.select(F.inline(F.array(*rows)))
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y"))
+        for k, (a, b) in enumerate(pairs)])))
+    x, y = F.col("x"), F.col("y")
+    both = x.isNotNull() & y.isNotNull()
+    moments = stacked.groupBy("k").agg(
+        F.regr_sxy(y, x).alias("sxy"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"), F.regr_count(y, x).alias("n"),
+        (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias("vx"),
+        (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias("vy"))
+    ids = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("k"))
+    full = ids.join(moments, "k", "left")
+    varies = F.col("vx") & F.col("vy") & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    raw = F.when(varies, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    same = F.element_at(F.array(*[F.lit(a == b) for a, b in pairs]), F.col("k") + 1)
+    # A column with itself reads exactly one; rounding noise is clipped.
+    corr = F.when(raw.isNotNull(), F.when(same, F.lit(1.0)).otherwise(
+        F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    a_col, b_col = F.element_at(names_a, F.col("k") + 1), F.element_at(names_b, F.col("k") + 1)
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    both_orders = F.array(
+        F.struct(a_col.alias("col_a"), b_col.alias("col_b"), corr.alias("corr"), n.alias("n")),
+        F.struct(b_col.alias("col_a"), a_col.alias("col_b"), corr.alias("corr"), n.alias("n")))
+    out = full.select(F.when(same, F.slice(both_orders, 1, 1)).otherwise(both_orders).alias("r"))
+    return out.select(F.inline("r"))
 
 
 _OLS_SCHEMA = T.StructType([T.StructField("term", T.StringType()),

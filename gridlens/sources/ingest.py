@@ -40,11 +40,14 @@ SETTLEMENT_TABLE_SCHEMA = T.StructType([
 def write_by_date(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Write ``df`` partitioned by ``date_col``, replacing only the dates it holds.
 
-    No shuffle is added: raw files arrive roughly in time order, so each task
-    writes few dates; Spark sorts rows by date within a task before writing.
+    A rebalance on the date column first gives each date few, well-sized
+    files however the input was ordered (late rows would otherwise leave a
+    small file in every date each input task touches); adaptive execution
+    splits a date that holds a large share of the rows across several tasks.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.hint("rebalance", n, date_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
 
 
 def _quarantine_reason(checks: list[tuple[Column, str]]) -> Column:
