@@ -375,31 +375,61 @@ def hub_settlement_stream(spark: SparkSession, base: str) -> DataFrame:
     return hourly.read_hub_settlements(spark, out)
 
 
-REFRESH_DATASETS = {
-    "day_ahead_hub_prices": day_ahead_hub_prices, "real_time_hub_prices": real_time_hub_prices,
-    "dart_spread": dart_spread, "on_peak_daily_dart": on_peak_daily_dart,
-    "hub_hourly_settlement": hub_hourly_settlement, "load_actuals": load_actuals,
-    "load_forecasts": load_forecasts, "load_forecast_error": load_forecast_error,
-    "renewable_forecast": renewable_forecast, "renewable_actuals": renewable_actuals,
-    "temperature_forecast": temperature_forecast, "outage_totals": outage_totals,
-    "wind_generation": wind_generation, "forward_curve": forward_curve,
-    "gas_forward_curve": gas_forward_curve, "gas_nearby_contracts": gas_nearby_contracts,
-    "north_power_forwards": north_power_forwards, "north_heat_rate": north_heat_rate,
-    "west_heat_rate": west_heat_rate,
-}
+def _refresh_steps():
+    """Datasets of the refresh in dependency order. Each step builds from the
+    raw tables ``t`` or from tables already written in this run (``w``)."""
+    return [
+        ("day_ahead_hub_prices", lambda t, w: sp.day_ahead_hub_prices(t.price_obs, t.price_curves)),
+        ("real_time_hub_prices", lambda t, w: sp.real_time_hub_prices(t.price_obs, t.price_curves)),
+        ("dart_spread", lambda t, w: sp.dart_from_hourly(w("real_time_hub_prices"),
+                                                         w("day_ahead_hub_prices"))),
+        ("on_peak_daily_dart", lambda t, w: sp.on_peak_daily_dart(w("dart_spread"))),
+        ("hub_hourly_settlement", lambda t, w: sp.hub_hourly_settlement(t.settlement_feed)),
+        ("load_actuals", lambda t, w: fd.load_actuals(t.forecast_obs)),
+        ("load_forecasts", lambda t, w: fd.load_forecasts(t.forecast_obs)),
+        ("load_forecast_error", lambda t, w: fd.load_error_from_wide(w("load_actuals"),
+                                                                    w("load_forecasts"))),
+        ("renewable_forecast", lambda t, w: fd.renewable_forecast(t.forecast_obs, t.forecast_curves)),
+        ("renewable_actuals", lambda t, w: fd.renewable_actuals(t.forecast_obs, t.forecast_curves)),
+        ("temperature_forecast", lambda t, w: fd.temperature_forecast(t.forecast_obs,
+                                                                      t.forecast_curves)),
+        ("outage_totals", lambda t, w: fd.outage_totals(t.outages)),
+        ("wind_generation", lambda t, w: fd.wind_generation(t.renewable_feed)),
+        ("forward_curve", lambda t, w: fw.forward_curve(t.forward_prices, t.forwards,
+                                                        t.forward_codes, t.imports)),
+        ("gas_forward_curve", lambda t, w: fw.gas_forward_curve(w("forward_curve"))),
+        ("gas_nearby_contracts", lambda t, w: fw.gas_nearby_contracts(w("gas_forward_curve"))),
+        ("north_power_forwards", lambda t, w: fw.north_power_forwards(w("forward_curve"))),
+        ("north_heat_rate", lambda t, w: fw.north_heat_rate(w("forward_curve"))),
+        ("west_heat_rate", lambda t, w: fw.west_heat_rate(w("forward_curve"))),
+    ]
+
+
+REFRESH_DATASETS = tuple(name for name, _ in _refresh_steps())
 
 
 def market_dataset_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the spot, fundamentals and forward datasets and write each as a
     Parquet table under ``out_dir`` (default: a new folder under the shared
-    folder). Returns one row per dataset: name, path and row count, counted
-    from the written table."""
+    folder).
+
+    Downstream datasets read the tables written before them (the spread from
+    the hourly DA and RT tables, the forward views from the decoded curve), so
+    each raw table is scanned and joined once per dataset family and every
+    written table cuts the lineage behind it. Returns one row per dataset:
+    name, path and row count, counted from the written table.
+    """
     out_dir = out_dir or run_folder(spark, "market_datasets")
+    t = _t(spark, base)
+
+    def written(name: str) -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/{name}")
+
     summaries = []
-    for name, build in REFRESH_DATASETS.items():
+    for name, build in _refresh_steps():
         path = f"{out_dir}/{name}"
-        build(spark, base).write.mode("overwrite").parquet(path)
-        summaries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        build(t, written).write.mode("overwrite").parquet(path)
+        summaries.append(written(name).agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows"))
     result = summaries[0]
     for s in summaries[1:]:

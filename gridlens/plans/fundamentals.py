@@ -83,6 +83,21 @@ def load_forecast_error(forecast_obs: DataFrame,
     return wide.where(F.col("has_actual") & F.col("has_forecast")).select(*out)
 
 
+def load_error_from_wide(actuals: DataFrame, forecasts: DataFrame,
+                         pairs=codes.LOAD_ERROR_PAIRS) -> DataFrame:
+    """The forecast error from already built wide actual and forecast tables:
+    their inner join on start time with actual minus forecast per zone."""
+    a = actuals.select("start_time", *[F.col(c).alias(f"a_{c}") for c in dict.fromkeys(
+        p[1] for p in pairs)])
+    f = forecasts.select("start_time", *[F.col(c).alias(f"f_{c}") for c in dict.fromkeys(
+        p[2] for p in pairs)])
+    out = [F.col("start_time")]
+    for zone, ac, fc in pairs:
+        out += [F.col(f"a_{ac}").alias(f"{zone}_actual"), F.col(f"f_{fc}").alias(f"{zone}_forc"),
+                (F.col(f"a_{ac}") - F.col(f"f_{fc}")).alias(f"{zone}_diff")]
+    return a.join(f, "start_time").select(*out)
+
+
 def load_forecast_error_monthly(error: DataFrame, zones: Sequence[str] | None = None) -> DataFrame:
     """Monthly bias (mean error) and mean absolute error of the load forecast
     per zone, over the hours where the error is known."""

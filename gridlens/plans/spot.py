@@ -120,6 +120,16 @@ def dart_spread(price_obs: DataFrame, price_curves: DataFrame,
         *[(F.col(f"{p}_da") - F.col(f"{p}_rt")).alias(f"{p}_dart") for p in prefixes])
 
 
+def dart_from_hourly(rt: DataFrame, da: DataFrame,
+                     hubs: Mapping[str, str] = codes.HUBS) -> DataFrame:
+    """The spread from already built hourly RT (gap-free grid) and DA tables:
+    their inner join on start time, with DA minus RT per hub."""
+    prefixes = list(hubs.values())
+    return rt.join(da, "start_time").select(
+        "start_time", *[f"{p}_rt" for p in prefixes], *[f"{p}_da" for p in prefixes],
+        *[(F.col(f"{p}_da") - F.col(f"{p}_rt")).alias(f"{p}_dart") for p in prefixes])
+
+
 def on_peak_daily_dart(dart: DataFrame, hub: str = "north") -> DataFrame:
     """Daily on-peak (HE 7 to 22) means of one hub's RT, DA and spread, each
     over its own non-null values, plus the mean HE of the kept hours; on a

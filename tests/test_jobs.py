@@ -225,3 +225,13 @@ def test_refresh_writes_every_dataset(spark, data_dir, scratch):
     assert set(summary) == set(jobs.REFRESH_DATASETS)
     assert summary["dart_spread"] == jobs.dart_spread(spark, base).count()
     assert summary["forward_curve"] == jobs.forward_curve(spark, base).count()
+
+
+def test_refresh_tables_equal_direct_datasets(spark, data_dir, scratch):
+    base = str(data_dir / "sf0.001")
+    jobs.market_dataset_refresh(spark, base, f"{scratch}/out").collect()
+    for name in ("dart_spread", "on_peak_daily_dart", "load_forecast_error",
+                 "gas_nearby_contracts", "north_heat_rate"):
+        got = spark.read.parquet(f"{scratch}/out/{name}").toPandas()
+        want = getattr(jobs, name)(spark, base).toPandas()
+        assert compare_frames(got, want) is None, (name, compare_frames(got, want))
