@@ -260,10 +260,14 @@ def monthly_spread_vs_renewables(features: DataFrame) -> DataFrame:
 
 
 def with_leads(features: DataFrame, rows: int = 14) -> DataFrame:
-    """Gas price and heat rate ``rows`` trading rows ahead."""
-    return features.withColumns({
-        "lead_gas": ts.lead_rows("gas_price", [], "trade_date", rows),
-        "lead_hr": ts.lead_rows("hr", [], "trade_date", rows)})
+    """Gas price and heat rate ``rows`` trading rows ahead. Rows are ordered
+    by trade date, then by the feature values, so repeated dates give the
+    same answer on every run."""
+    from pyspark.sql import Window
+
+    w = Window.orderBy("trade_date", *FEATURE_COLUMNS)
+    return features.withColumns({"lead_gas": F.lead("gas_price", rows).over(w),
+                                 "lead_hr": F.lead("hr", rows).over(w)})
 
 
 def weekly_spread_vs_gas(features: DataFrame, rows: int = 14,
