@@ -76,6 +76,14 @@ def hub_monthly_dart_matrix(spark: SparkSession, base: str) -> DataFrame:
     return sp.hub_monthly_dart_matrix(on_peak_daily_dart(spark, base))
 
 
+def hub_location_spreads(spark: SparkSession, base: str) -> DataFrame:
+    return sp.hub_location_spreads(dart_spread(spark, base))
+
+
+def dart_hourly_shape(spark: SparkSession, base: str) -> DataFrame:
+    return sp.dart_hourly_shape(dart_spread(spark, base))
+
+
 # Price series ----------------------------------------------------------------
 
 def hourly_price_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -137,6 +145,10 @@ def load_forecast_error_monthly(spark: SparkSession, base: str) -> DataFrame:
     return fd.load_forecast_error_monthly(load_forecast_error(spark, base))
 
 
+def load_forecast_error_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    return fd.load_forecast_error_by_hour(load_forecast_error(spark, base))
+
+
 def renewable_forecast(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return fd.renewable_forecast(t.forecast_obs, t.forecast_curves)

@@ -228,3 +228,18 @@ def feed_earliest_date(renewable_feed: DataFrame,
     """Earliest reference time of the actual wind generation feed (one row)."""
     return (renewable_feed.where(F.col("curve_key").isin(list(keys)))
             .agg(F.min("reference_date").alias("earliest_date")))
+
+
+def load_forecast_error_by_hour(error: DataFrame, zones: Sequence[str] | None = None) -> DataFrame:
+    """Bias and mean absolute error of the load forecast per zone and hour
+    ending, over the hours where the error is known: where in the day the
+    forecast misses."""
+    zones = zones or [z for z, _, _ in codes.LOAD_ERROR_PAIRS]
+    stacked = error.select(
+        "start_time",
+        F.inline(F.array(*[F.struct(F.lit(z).alias("zone"), F.col(f"{z}_diff").alias("diff"))
+                           for z in zones])))
+    return (stacked.where(F.col("diff").isNotNull())
+            .groupBy("zone", cal.hour_ending("start_time").cast("int").alias("he"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("diff").alias("bias"),
+                 F.avg(F.abs("diff")).alias("mae")))

@@ -218,3 +218,28 @@ def hub_monthly_dart_matrix(on_peak: DataFrame, hub: str = "north") -> DataFrame
     col = f"{hub}_dart"
     monthly = ts.resample_mean(on_peak, [], "start_time", "month", [col], label="month_end")
     return ts.month_year_long(monthly, "month_end", [col])
+
+
+def hub_location_spreads(dart: DataFrame, reference: str = "north",
+                         hubs: Mapping[str, str] = codes.HUBS) -> DataFrame:
+    """Hourly DA and RT price of each other main hub minus the reference hub
+    (the location basis a desk hedges when it holds power at one hub and
+    sells at another); null when either price is missing."""
+    others = [p for p in hubs.values() if p != reference]
+    cols = []
+    for p in others:
+        for m in ("da", "rt"):
+            cols.append((F.col(f"{p}_{m}") - F.col(f"{reference}_{m}"))
+                        .alias(f"{p}_{reference}_{m}"))
+    return dart.select("start_time", *cols)
+
+
+def dart_hourly_shape(dart: DataFrame, hub: str = "north") -> DataFrame:
+    """Mean DA, RT and spread of one hub per calendar month and hour ending:
+    the intraday shape of the spread, month by month. ``n`` counts the hours
+    with a spread."""
+    return (dart.groupBy(cal.month_end("start_time").alias("month_end"),
+                         cal.hour_ending("start_time").cast("int").alias("he"))
+            .agg(F.avg(f"{hub}_da").alias(f"{hub}_da"), F.avg(f"{hub}_rt").alias(f"{hub}_rt"),
+                 F.avg(f"{hub}_dart").alias(f"{hub}_dart"),
+                 F.count(f"{hub}_dart").alias("n")))
