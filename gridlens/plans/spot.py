@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import calendar as cal
@@ -95,7 +95,7 @@ def dart_spread(price_obs: DataFrame, price_curves: DataFrame,
     one scan of the observations: the DA and RT curves are tagged, interval
     means are taken per market, point and start time, and one hourly
     aggregate yields both markets. A DA hour inside an RT gap keeps null RT
-    values. The RT grid bounds come from a scalar subquery, not a join.
+    values. The RT grid bounds come from the hourly rows, not a join.
     """
     hub_like = F.col("settlement_point").like(pattern)
     is_rt = F.col("market_type") == codes.REAL_TIME[0]
@@ -108,11 +108,16 @@ def dart_spread(price_obs: DataFrame, price_curves: DataFrame,
     hourly = step1.groupBy(cal.hour_start("start_time").alias("hour")).agg(
         *_hub_columns(F.col("value"), F.col("settlement_point"), hubs, "rt", rt),
         *_hub_columns(F.col("value"), F.col("settlement_point"), hubs, "da", da),
-        F.max(da).alias("has_da"))
-    bounds = step1.where("is_rt").agg(F.struct(
-        F.min(cal.hour_start("start_time")).alias("lo"),
-        F.max(cal.hour_start("start_time")).alias("hi")).alias("b")).scalar()
-    joined = hourly.where(F.col("has_da") & F.col("hour").between(bounds.lo, bounds.hi))
+        F.max(da).alias("has_da"), F.max(rt).alias("has_rt"))
+    # The RT grid spans the first to the last hour with an RT value. The
+    # bounds are taken over the hourly rows (one per hour, so bounded by the
+    # calendar span, not the raw rows) in one unordered pass; a scalar
+    # subquery would be planned apart and read the observations again.
+    everything = Window.partitionBy()
+    lo = F.min(F.when(F.col("has_rt"), F.col("hour"))).over(everything)
+    hi = F.max(F.when(F.col("has_rt"), F.col("hour"))).over(everything)
+    joined = hourly.withColumns({"_lo": lo, "_hi": hi}).where(
+        F.col("has_da") & F.col("hour").between(F.col("_lo"), F.col("_hi")))
     prefixes = list(hubs.values())
     return joined.select(
         F.col("hour").alias("start_time"),

@@ -235,3 +235,12 @@ def test_refresh_tables_equal_direct_datasets(spark, data_dir, scratch):
         got = spark.read.parquet(f"{scratch}/out/{name}").toPandas()
         want = getattr(jobs, name)(spark, base).toPandas()
         assert compare_frames(got, want) is None, (name, compare_frames(got, want))
+
+
+@pytest.mark.parametrize("name", ["dart_spread", "on_peak_daily_dart", "settlement_point_dart",
+                                  "real_time_hub_prices", "hourly_price_grid"])
+def test_observations_are_read_once(spark, data_dir, name):
+    import re
+    plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
+    scans = re.findall(r"FileScan parquet \[[^\]]*\] .*?price_obs\.parquet", plan)
+    assert len(scans) == 1, f"{name} reads the observations {len(scans)} times"
