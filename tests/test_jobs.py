@@ -244,3 +244,30 @@ def test_observations_are_read_once(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
     scans = re.findall(r"FileScan parquet \[[^\]]*\] .*?price_obs\.parquet", plan)
     assert len(scans) == 1, f"{name} reads the observations {len(scans)} times"
+
+
+def test_regression_job_matches_numpy_on_the_tables(spark, data_dir):
+    from gridlens.plans.sql import load_sql
+    base = str(data_dir / "sf0.01")
+    got = jobs.dart_fundamentals_regression(spark, base).toPandas()
+    parts = {n: duckdb_result(base, load_sql(n)) for n in
+             ("on_peak_daily_dart", "renewables_daily", "load_actuals", "outage_totals")}
+    day = {n: pd.to_datetime(df["start_time"]).dt.normalize() for n, df in parts.items()}
+    y = pd.DataFrame({"day": day["on_peak_daily_dart"], "north_dart": parts["on_peak_daily_dart"]["north_dart"]})
+    r = pd.DataFrame({"day": day["renewables_daily"], "wind_rt": parts["renewables_daily"]["wind_rt"],
+                      "solar_rt": parts["renewables_daily"]["solar_rt"]})
+    load = (pd.DataFrame({"day": day["load_actuals"], "load": parts["load_actuals"]["total"]})
+            .groupby("day", as_index=False)["load"].mean())
+    out = (pd.DataFrame({"day": day["outage_totals"],
+                         "outage": parts["outage_totals"]["tot_resource_cap_out"]})
+           .groupby("day", as_index=False)["outage"].mean())
+    samples = y.merge(r, on="day").merge(load, on="day").merge(out, on="day").dropna()
+    terms = ["wind_rt", "solar_rt", "load", "outage"]
+    if len(samples) < 5:
+        assert len(got) == 0
+        return
+    design = np.column_stack([np.ones(len(samples)), samples[terms].to_numpy()])
+    want, *_ = np.linalg.lstsq(design, samples["north_dart"].to_numpy(), rcond=None)
+    assert list(got["term"]) == ["intercept"] + terms
+    assert (got["n"] == len(samples)).all()
+    assert np.allclose(got["coefficient"].to_numpy(), want, rtol=1e-6, atol=1e-9)
