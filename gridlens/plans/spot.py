@@ -200,7 +200,7 @@ def dart_sign_persistence(dart: DataFrame, hub: str = "north") -> DataFrame:
     (negative) RT; zero or missing spreads end a run."""
     runs = sign_runs(dart, "start_time", f"{hub}_dart")
     return runs.select("run_start", "run_end", "sign", "hours",
-                       F.col("total").alias(f"total_dart"))
+                       F.col("total").alias("total_dart"))
 
 
 def rolling_dart_mean(on_peak: DataFrame, hub: str = "north", days: int = 15) -> DataFrame:

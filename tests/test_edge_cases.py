@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.operators import timeseries as ts
@@ -155,11 +154,8 @@ def test_basis_legs(spark):
     assert (r.basis, r.basis_2_1, r.basis_da) == (10.0, 5.0, 12.0)
 
 
-def test_week_label_is_sunday():
-    import datetime as d2
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    df = spark.createDataFrame([(d2.date(2023, 1, 29),), (d2.date(2023, 1, 30),)], "d date")
+def test_week_label_is_sunday(spark):
+    df = spark.createDataFrame([(D(2023, 1, 29),), (D(2023, 1, 30),)], "d date")
     out = [r.w for r in df.select(ts.bucket_start("d", "week").alias("w")).collect()]
     assert out == [D(2023, 1, 29), D(2023, 2, 5)]
 
