@@ -26,9 +26,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Shuffle partitions are sized at runtime towards this many bytes, so the
-    # configured partition count is an upper bound rather than a guess.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
 
 
