@@ -51,9 +51,16 @@ def build_session(master: str | None = None, app_name: str = "gridlens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared folder, creating a private one only when unset."""
+    """Return the shared folder named by ``spark.checkpoint.dir``.
+
+    Only a local session (tests, a laptop) gets a private folder when the
+    setting is unset; on a cluster every executor must see the folder, so an
+    unset setting is an error rather than a machine-local fallback.
+    """
     shared = spark.conf.get(SHARED_DIR_KEY, None)
     if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_DIR_KEY} to a folder on shared storage")
         shared = tempfile.mkdtemp(prefix="gridlens-shared-")
         spark.conf.set(SHARED_DIR_KEY, shared)
     if spark.sparkContext.getCheckpointDir() is None:
