@@ -423,7 +423,7 @@ REFRESH_DATASETS = tuple(name for name, _ in _refresh_steps())
 def market_dataset_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the spot, fundamentals and forward datasets and write each as a
     Parquet table under ``out_dir`` (default: a new folder under the shared
-    folder).
+    folder; existing tables are never replaced, so pass a new folder).
 
     Downstream datasets read the tables written before them (the spread from
     the hourly DA and RT tables, the forward views from the decoded curve), so
@@ -440,7 +440,7 @@ def market_dataset_refresh(spark: SparkSession, base: str, out_dir: str | None =
     summaries = []
     for name, build in _refresh_steps():
         path = f"{out_dir}/{name}"
-        build(t, written).write.mode("overwrite").parquet(path)
+        build(t, written).write.mode("errorifexists").parquet(path)
         summaries.append(written(name).agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows"))
     result = summaries[0]

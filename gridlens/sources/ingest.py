@@ -114,18 +114,20 @@ def read_storage_reports(spark: SparkSession, path: str, fmt: str = "parquet") -
 
 
 def ingest_storage_reports(spark: SparkSession, reports: DataFrame, out_path: str) -> DataFrame:
-    """Write the typed storage table: one row per report, ``date`` and
-    ``inventory`` (NaN becomes null). Revised and repeated reports are kept."""
+    """Write the typed storage table to the new folder ``out_path``: one row
+    per report, ``date`` and ``inventory`` (NaN becomes null). Revised and
+    repeated reports are kept."""
     typed = reports.select(F.col("report_date").alias("date"),
                            nan_to_null(F.col("inventory").cast("double")).alias("inventory"))
-    typed.write.mode("overwrite").parquet(out_path)
+    typed.write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(STORAGE_SCHEMA).parquet(out_path)
 
 
 def export_rows(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
-    """Save rows for review as CSV (with header) or Parquet part files and
-    return them read back with the original schema."""
-    writer = df.write.mode("overwrite")
+    """Save rows for review as CSV (with header) or Parquet part files in a
+    new folder ``path`` (an existing one is never replaced) and return them
+    read back with the original schema."""
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", "true").csv(path)
         return df.sparkSession.read.schema(df.schema).option("header", "true").csv(path)

@@ -1,4 +1,6 @@
-"""Hand-computed cases for the order- and bucket-sensitive rules."""
+"""Hand-computed cases for the order- and bucket-sensitive rules.
+
+All rows here are made up for the tests and describe no real market."""
 
 from __future__ import annotations
 

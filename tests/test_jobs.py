@@ -1,13 +1,15 @@
 """Jobs without reference SQL: approximations against exact answers, the
 regression against numpy, clusters on built profiles, loads, upserts and
-streams against batch results, and plan shape."""
+streams against batch results, and plan shape.
+
+Hand-written rows in these tests (prices, curves, settlements) are made up
+for the tests and describe no real market."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
 import os
-import shutil
 
 import numpy as np
 import pandas as pd
@@ -170,7 +172,6 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, data_dir, scratch
     from gridlens.plans.sql import load_sql
     want = duckdb_result(base, load_sql("rt_hub_price_stream"))
     assert compare_frames(got, want) is None, compare_frames(got, want)
-    shutil.rmtree(scratch)
 
 
 def _plan(df) -> str:
