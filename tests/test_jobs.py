@@ -272,3 +272,22 @@ def test_regression_job_matches_numpy_on_the_tables(spark, data_dir):
     assert list(got["term"]) == ["intercept"] + terms
     assert (got["n"] == len(samples)).all()
     assert np.allclose(got["coefficient"].to_numpy(), want, rtol=1e-6, atol=1e-9)
+
+
+def test_relational_query_pushes_the_curve_filter():
+    from gridlens.sources.relational import rt_hub_query
+    sql = rt_hub_query("obs", "curves")
+    assert "FROM obs o JOIN curves c ON o.pcid = c.pcid" in sql
+    assert "c.interval_minutes = 15" in sql and "c.market_type = 'RTM'" in sql
+    assert "c.settlement_point LIKE 'HB_%'" in sql
+
+
+def test_relational_extract_bounds_are_half_open(spark):
+    from gridlens.sources.relational import extract_rt_hub_prices
+    obs = spark.createDataFrame([(2, TS(2023, 1, 1, 0), 1.0), (2, TS(2023, 1, 1, 1), 2.0),
+                                 (2, None, 3.0), (1, TS(2023, 1, 1, 0), 4.0)],
+                                SCHEMAS["price_obs"])
+    curves = spark.createDataFrame([(1, "HB_NORTH", 60, "DAM"), (2, "HB_NORTH", 15, "RTM")],
+                                   SCHEMAS["price_curves"])
+    out = extract_rt_hub_prices(obs, curves, "2023-01-01 00:00:00", "2023-01-01 01:00:00")
+    assert [(r.pcid, r.value) for r in out.collect()] == [(2, 1.0)]
