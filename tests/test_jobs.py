@@ -27,8 +27,9 @@ from gridlens.streaming import hourly
 TS = dt.datetime
 
 
-def test_quantiles_rank_within_tolerance(spark, data_dir):
-    base = str(data_dir / "sf0.001")
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_quantiles_rank_within_tolerance(spark, data_dir, tables):
+    base = str(data_dir / tables)
     got = jobs.price_quantiles_approx(spark, base).toPandas()
     raw = duckdb_result(base, """
         SELECT c.settlement_point, c.market_type, o.value FROM price_obs o
@@ -51,8 +52,9 @@ def test_quantiles_rank_within_tolerance(spark, data_dir):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_active_curves_close_to_exact(spark, data_dir):
-    base = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_active_curves_close_to_exact(spark, data_dir, tables):
+    base = str(data_dir / tables)
     got = jobs.active_curves_per_day_approx(spark, base).toPandas()
     exact = duckdb_result(base, """
         SELECT CAST(start_time AS DATE) AS date, count(DISTINCT pcid) AS curves, count(*) AS rows
