@@ -324,6 +324,10 @@ def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
     return st.feature_correlation(strategy_features(spark, base))
 
 
+def implied_heat_rate(spark: SparkSession, base: str) -> DataFrame:
+    return st.implied_heat_rate(on_peak_daily_dart(spark, base), gas_and_heat_rate(spark, base))
+
+
 def dart_fundamentals_regression(spark: SparkSession, base: str) -> DataFrame:
     return st.dart_fundamentals_regression(on_peak_daily_dart(spark, base),
                                            renewables_daily(spark, base),

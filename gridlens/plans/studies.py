@@ -301,3 +301,19 @@ def dart_fundamentals_regression(on_peak: DataFrame, renewables: DataFrame,
         F.avg("tot_resource_cap_out").alias("outage"))
     samples = y.join(r, "day").join(load, "day").join(out, "day")
     return ols_fit(samples, "north_dart", ["wind_rt", "solar_rt", "load", "outage"])
+
+
+def implied_heat_rate(on_peak: DataFrame, gas_hr: DataFrame) -> DataFrame:
+    """Market-implied heat rate beside the quoted one, per trade date.
+
+    ``implied_hr`` is the day's on-peak north DA price divided by the prompt
+    gas price of the same date (null when either is missing or the gas price
+    is zero); ``quoted_hr`` is the prompt heat-rate settlement and ``hr_gap``
+    the implied minus the quoted value. Rows pair as in ``gas_and_heat_rate``.
+    """
+    spot = on_peak.select(F.to_date("start_time").alias("date"), "north_da")
+    rows = gas_hr.join(spot, "date")
+    implied = F.try_divide(F.col("north_da"), F.col("gas_price"))
+    return rows.select("date", "north_da", "gas_price", implied.alias("implied_hr"),
+                       F.col("hr").alias("quoted_hr"),
+                       (implied - F.col("hr")).alias("hr_gap"))
