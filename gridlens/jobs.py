@@ -80,6 +80,10 @@ def hub_location_spreads(spark: SparkSession, base: str) -> DataFrame:
     return sp.hub_location_spreads(dart_spread(spark, base))
 
 
+def rt_price_extremes_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return sp.rt_price_extremes_monthly(real_time_hub_prices(spark, base))
+
+
 def dart_hourly_shape(spark: SparkSession, base: str) -> DataFrame:
     return sp.dart_hourly_shape(dart_spread(spark, base))
 

@@ -248,3 +248,19 @@ def dart_hourly_shape(dart: DataFrame, hub: str = "north") -> DataFrame:
             .agg(F.avg(f"{hub}_da").alias(f"{hub}_da"), F.avg(f"{hub}_rt").alias(f"{hub}_rt"),
                  F.avg(f"{hub}_dart").alias(f"{hub}_dart"),
                  F.count(f"{hub}_dart").alias("n")))
+
+
+def rt_price_extremes_monthly(rt: DataFrame, spike: float = 1000.0,
+                              hubs: Mapping[str, str] = codes.HUBS) -> DataFrame:
+    """Per main hub and month: hours with an RT price, hours below zero,
+    hours at or above ``spike`` (scarcity), and the lowest and highest
+    hourly price. Reads the hourly RT hub table."""
+    stacked = rt.select("start_time", F.inline(F.array(*[
+        F.struct(F.lit(p).alias("hub"), F.col(f"{p}_rt").alias("price"))
+        for p in hubs.values()])))
+    return (stacked.where(F.col("price").isNotNull())
+            .groupBy("hub", cal.month_end("start_time").alias("month_end"))
+            .agg(F.count(F.lit(1)).alias("hours"),
+                 F.count(F.when(F.col("price") < 0, True)).alias("negative_hours"),
+                 F.count(F.when(F.col("price") >= spike, True)).alias("spike_hours"),
+                 F.min("price").alias("min_price"), F.max("price").alias("max_price")))
