@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe, language, mixing, near_duplicates, quality, token_files, top_scores, toxicity
+from gridlens.llm import (
+    bpe, language, mixing, near_duplicates, quality, substrings, token_files, top_scores, toxicity)
 from gridlens.llm.batches import in_fold, saved
 from gridlens.session import run_folder
 
@@ -81,3 +82,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = table(spark, sf_dir, "embeddings")
     return top_scores.top_scores(vectors, F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document, and those that go as an earlier document has the passage."""
+    return substrings.removals(table(spark, sf_dir, "documents"))
