@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,10 +39,26 @@ def map_text(df: DataFrame, columns: list[str], schema: str,
     return df.select(*columns).mapInArrow(run, schema)
 
 
+@contextmanager
+def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query as it ends.
+
+    For queries whose results are written out, which need them no more.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    with tidy_shuffles(df.sparkSession):
+        return df.checkpoint()
 
 
 def in_fold(key: Column, folds: int, fold: int) -> Column:

@@ -22,11 +22,12 @@ FAR = np.int64(1 << 40)
 
 @dataclass
 class Symbols:
-    """Named stretches of many texts: ``low`` to ``high`` are the deciding
+    """Named stretches of ``size`` words: ``low`` to ``high`` are the deciding
     words; they lie out of reach where the edge of a text took part."""
 
     name: np.ndarray
     owner: np.ndarray
+    size: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -45,9 +46,11 @@ class Symbols:
         first = np.flatnonzero(joins)
         low[first] = np.minimum(self.low[first], self.low[first + 1])
         high[first] = np.maximum(self.high[first], self.high[first + 1])
+        size = self.size.copy()
+        size[first] += self.size[first + 1]
         keep = np.ones(len(joins), bool)
         keep[first + 1] = False
-        return Symbols(name[keep], self.owner[keep], low[keep], high[keep])
+        return Symbols(name[keep], self.owner[keep], size[keep], low[keep], high[keep])
 
 
 def name_runs(words: np.ndarray, owner: np.ndarray) -> Symbols:
@@ -59,7 +62,7 @@ def name_runs(words: np.ndarray, owner: np.ndarray) -> Symbols:
     own = owner[start]
     inner_left = np.append(False, own[1:] == own[:-1])[:len(own)]
     inner_right = np.append(own[1:] == own[:-1], False)[:len(own)]
-    return Symbols(mix(words[start] + (end - start).astype(np.uint64)), own,
+    return Symbols(mix(words[start] + (end - start).astype(np.uint64)), own, end - start,
                    np.where(inner_left, start - 1, -FAR), np.where(inner_right, end + 1, FAR))
 
 

@@ -28,13 +28,15 @@ from gridlens.llm.batches import map_text, saved
 from gridlens.llm.hashing import prefix_sums, range_hashes, word_hashes
 from gridlens.llm.recompression import name_sequences
 
-WINDOW, ROUNDS = 50, 7
+#: Rounds of naming, and words that a symbol needs to be told apart by: short
+#: ones are in many texts by chance.
+WINDOW, ROUNDS, LEAST = 50, 6, 5
 
 
 def decided_symbols(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Symbols that a window can decide alone: name, text, low and high word."""
     found = name_sequences(words, np.repeat(np.arange(len(first) - 1), np.diff(first)), ROUNDS)
-    inside = (found.low >= 0) & (found.high - found.low <= window)
+    inside = (found.low >= 0) & (found.high - found.low <= window) & (found.size >= LEAST)
     return found.name[inside], found.owner[inside], found.low[inside], found.high[inside]
 
 
@@ -124,8 +126,8 @@ def repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
 
     windows = map_text(candidates, ["key", "text", "shared"], "window long, key long, start int", compared)
     earlier = windows.groupBy("window").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("window", "a")
-    starts = (windows.join(earlier, "window").where(F.col("key") > F.col("a"))
-              .groupBy("key").agg(F.collect_set("start").alias("starts")))
+    starts = saved(windows.join(earlier, "window").where(F.col("key") > F.col("a"))
+                   .groupBy("key").agg(F.collect_set("start").alias("starts")))
     return documents, candidates.select("key", "text").join(starts, "key")
 
 

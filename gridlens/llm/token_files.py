@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import parallelism, text_slices
+from gridlens.llm.batches import parallelism, text_slices, tidy_shuffles
 from gridlens.llm.segments import SegmentEncoder
 
 MAGIC = b"IDBITS01"
@@ -200,7 +200,8 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0,
     files = (docs.select(F.col(key).cast("long").alias(key), text)
              .repartitionByRange(parallelism(spark), key).sortWithinPartitions(key, text)
              .mapInArrow(run, "path string, first_key long, documents long, ids long"))
-    files.write.parquet(f"{folder}/manifest")
+    with tidy_shuffles(spark):
+        files.write.parquet(f"{folder}/manifest")
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
