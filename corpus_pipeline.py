@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.llm import stages
+from gridlens.llm.batches import tidy_shuffles
 from gridlens.session import run_folder
 
 STAGES = [
@@ -27,6 +28,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        with tidy_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
