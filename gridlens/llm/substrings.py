@@ -40,19 +40,18 @@ def decided_symbols(words: np.ndarray, first: np.ndarray, window: int) -> tuple[
     return found.name[inside], found.owner[inside], found.low[inside], found.high[inside]
 
 
-def windows_over(low: np.ndarray, high: np.ndarray, first: np.ndarray, owner: np.ndarray, total: int, window: int) -> np.ndarray:
-    """Marks each word at which a window starts that holds one of the ranges."""
-    change = np.zeros(total + 1, np.int64)
-    np.add.at(change, np.maximum(high - window, first[owner]), 1)
-    np.add.at(change, low + 1, -1)
-    return np.cumsum(change)[:total] > 0
-
+def free_windows(low: np.ndarray, high: np.ndarray, owner: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
+    """Marks each word where a whole window starts that holds none of the ranges.
 
-def whole_windows(first: np.ndarray, total: int, window: int) -> np.ndarray:
-    """Marks each word at which a whole window starts within its text."""
-    out = np.zeros(total, bool)
-    out[:] = np.arange(total) + window <= np.repeat(first[1:], np.diff(first))
-    return out
+    ``low`` and ``high`` count the words of the range's own text.
+    """
+    first = np.cumsum(np.concatenate([[0], counts]))
+    total = first[-1]
+    change = np.zeros(total + 1, np.int64)
+    np.add.at(change, first[owner] + np.maximum(high - window, 0), 1)
+    np.add.at(change, first[owner] + low + 1, -1)
+    whole = np.arange(total) + window <= np.repeat(first[1:], counts)
+    return whole & (np.cumsum(change)[:total] == 0)
 
 
 def ragged(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.ListArray:
@@ -81,50 +80,57 @@ def repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
         for batch in batches:
             texts = [t or "" for t in batch.column(text).to_pylist()]
             words, first = word_hashes(texts)
-            counts = np.diff(first)
             name, owner, low, high = decided_symbols(words, first, window)
-            free = whole_windows(first, len(words), window) & ~windows_over(low, high, first, owner, len(words), window)
-            totals = np.concatenate([[0], np.cumsum(free)])
             yield pa.RecordBatch.from_arrays([
-                batch.column(key).cast(pa.int64()), pa.array(counts),
+                batch.column(key).cast(pa.int64()), pa.array(np.diff(first)),
                 pa.array(range_hashes(prefix_sums(words), first[:-1], first[1:]).view(np.int64)),
                 pa.array([hashlib.sha256(b" ".join(t.encode().split())).hexdigest() for t in texts], pa.string()),
-                pa.array(totals[first[1:]] > totals[first[:-1]]),
-                ragged(name.view(np.int64), owner, len(texts))],
-                names=["key", "n_words", "words", "sha256", "open", "names"])
+                ragged(name.view(np.int64), owner, len(texts)),
+                ragged((low - first[owner]).astype(np.int32), owner, len(texts)),
+                ragged((high - low).astype(np.int8), owner, len(texts))],
+                names=["key", "n_words", "words", "sha256", "names", "lows", "lengths"])
 
-    sketches = saved(map_text(docs, [key, text], "key long, n_words long, words long, sha256 string, open boolean, names array<long>",
-                              sketch, text))
+    sketches = saved(map_text(docs, [key, text], "key long, n_words long, words long, sha256 string, "
+                              "names array<long>, lows array<int>, lengths array<byte>", sketch, text))
     earliest = sketches.groupBy("words", "n_words").agg(F.min("key").alias("earliest"))
-    documents = saved(sketches.select("key", "n_words", "words", "sha256", "open").join(earliest, ["words", "n_words"])
-                      .select("key", "n_words", "sha256", "open",
+    documents = saved(sketches.select("key", "n_words", "words", "sha256").join(earliest, ["words", "n_words"])
+                      .select("key", "n_words", "sha256",
                               ((F.col("n_words") >= window) & (F.col("earliest") < F.col("key"))).alias("copied")))
-    others = documents.where(~F.col("copied") & (F.col("n_words") >= window)).select("key", "open")
+    others = documents.where(~F.col("copied") & (F.col("n_words") >= window)).select("key", "n_words")
+
+    # Symbols of one document only, back at that document.
+    names = (sketches.join(others.select("key"), "key", "left_semi")
+             .select("key", F.explode(F.arrays_zip("names", "lows", "lengths")).alias("s"))
+             .select("key", "s.names", F.struct("s.lows", "s.lengths").alias("place")))
+    own = (names.groupBy("names").agg(F.min("key").alias("key"), F.max("key").alias("last"), F.min("place").alias("place"))
+           .where(F.col("key") == F.col("last")).groupBy("key").agg(F.collect_list("place").alias("places")))
 
-    names = sketches.join(others, "key", "left_semi").select("key", F.explode("names").alias("name"))
-    shared = names.groupBy("name").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("name")
-    marks = names.join(shared, "name").groupBy("key").agg(F.collect_set("name").alias("shared"))
-    wanted = others.join(marks, "key", "left").where(F.col("open") | F.col("shared").isNotNull()).select("key", "shared")
+    def left_over(batches):
+        for batch in batches:
+            counts, places = batch.column("n_words").to_numpy(), batch.column("places")
+            owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(places).fill_null(0).to_numpy())
+            low, length = (c.to_numpy().astype(np.int64) for c in places.flatten().flatten())
+            free = free_windows(low, low + length, owner, counts, window)
+            starts, first = np.flatnonzero(free), np.cumsum(counts) - counts
+            row = np.searchsorted(first, starts, "right") - 1
+            out = ragged((starts - first[row]).astype(np.int32), row, batch.num_rows)
+            some = pc.greater(pc.list_value_length(out), 0)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), out], names=["key", "open"]).filter(some)
+
+    wanted = others.join(own, "key", "left").mapInArrow(left_over, "key long, open array<int>")
     candidates = saved(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(wanted, "key"))
 
     def compared(batches):
         for batch in batches:
             words, first = word_hashes([t or "" for t in batch.column("text").to_pylist()])
-            name, owner, low, high = decided_symbols(words, first, window)
-            known = batch.column("shared")
-            rows = np.repeat(np.arange(batch.num_rows), pc.list_value_length(known).fill_null(0).to_numpy())
-            salt = np.uint64(0x9E3779B97F4A7C15)
-            also = known.flatten().to_numpy().view(np.uint64) + rows.astype(np.uint64) * salt
-            own = ~np.isin(name + owner.astype(np.uint64) * salt, also)
-            starts = np.flatnonzero(whole_windows(first, len(words), window)
-                                    & ~windows_over(low[own], high[own], first, owner[own], len(words), window))
-            row = np.searchsorted(first, starts, "right") - 1
-            keys = batch.column("key").to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("open")).to_numpy())
+            place = batch.column("open").flatten().to_numpy()
+            starts = first[row] + place
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range_hashes(prefix_sums(words), starts, starts + window).view(np.int64)),
-                 pa.array(keys[row]), pa.array((starts - first[row]).astype(np.int32))], names=["window", "key", "start"])
+                 pa.array(batch.column("key").to_numpy()[row]), pa.array(place)], names=["window", "key", "start"])
 
-    windows = map_text(candidates, ["key", "text", "shared"], "window long, key long, start int", compared)
+    windows = map_text(candidates, ["key", "text", "open"], "window long, key long, start int", compared)
     earlier = windows.groupBy("window").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("window", "a")
     starts = saved(windows.join(earlier, "window").where(F.col("key") > F.col("a"))
                    .groupBy("key").agg(F.collect_set("start").alias("starts")))
