@@ -8,6 +8,8 @@ and return the written result.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from gridlens.plans import fundamentals as fd
 from gridlens.plans import prices as pr
 from gridlens.plans import spot as sp
 from gridlens.plans import studies as st
-from gridlens.session import run_folder
+from gridlens.session import ensure_checkpoint_dir, run_folder
 from gridlens.sources import ingest, relational
 from gridlens.sources.tables import MarketTables, table_path
 from gridlens.streaming import hourly
@@ -77,7 +79,7 @@ def hub_monthly_dart_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hub_location_spreads(spark: SparkSession, base: str) -> DataFrame:
-    return sp.hub_location_spreads(dart_spread(spark, base))
+    return sp.hub_location_spreads(day_ahead_hub_prices(spark, base), real_time_hub_prices(spark, base))
 
 
 def rt_price_extremes_monthly(spark: SparkSession, base: str) -> DataFrame:
@@ -241,12 +243,14 @@ def gas_and_heat_rate(spark: SparkSession, base: str) -> DataFrame:
                                 fw.north_heat_rate(curve))
 
 
-def fixed_lead_price(spark: SparkSession, base: str) -> DataFrame:
-    return fw.fixed_lead_price(north_power_forwards(spark, base))
+def fixed_lead_price(spark: SparkSession, base: str, tdelta: int = -14,
+                     as_of: str | None = None) -> DataFrame:
+    return fw.fixed_lead_price(north_power_forwards(spark, base), tdelta, as_of)
 
 
-def term_structure(spark: SparkSession, base: str) -> DataFrame:
-    return fw.term_structure(north_power_forwards(spark, base))
+def term_structure(spark: SparkSession, base: str, **snapshots) -> DataFrame:
+    """Named arguments (``enter_date`` and the others) as in ``forwards.term_structure``."""
+    return fw.term_structure(north_power_forwards(spark, base), **snapshots)
 
 
 def forward_curve_daily_change(spark: SparkSession, base: str) -> DataFrame:
@@ -256,6 +260,13 @@ def forward_curve_daily_change(spark: SparkSession, base: str) -> DataFrame:
 
 # Studies -------------------------------------------------------------------------
 
+def _report_curve(spark: SparkSession, base: str) -> DataFrame:
+    """The few contracts that reports combine, decoded once and kept in the
+    shared folder; their legs then read this slice instead of the settlements."""
+    ensure_checkpoint_dir(spark)
+    return fw.report_contracts(forward_curve(spark, base)).checkpoint()
+
+
 def forward_basis(spark: SparkSession, base: str) -> DataFrame:
     return st.forward_basis(north_power_forwards(spark, base), on_peak_daily_dart(spark, base))
 
@@ -273,7 +284,10 @@ def week_basis_sum_by_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def power_gas_basis(spark: SparkSession, base: str) -> DataFrame:
-    return st.power_gas_basis(forward_basis(spark, base), gas_calendar_spreads(spark, base))
+    curve = _report_curve(spark, base)
+    basis = st.forward_basis(fw.north_power_forwards(curve), on_peak_daily_dart(spark, base))
+    nearby = fw.gas_nearby_contracts(fw.gas_forward_curve(curve))
+    return st.power_gas_basis(basis, fw.gas_calendar_spreads(nearby))
 
 
 def weekly_power_gas_basis(spark: SparkSession, base: str) -> DataFrame:
@@ -306,14 +320,18 @@ def storage_delta_by_month(spark: SparkSession, base: str) -> DataFrame:
     return st.storage_delta_by_month(storage_delta(spark, base))
 
 
-def short_hedge_table(spark: SparkSession, base: str) -> DataFrame:
+def short_hedge_table(spark: SparkSession, base: str, **strategy) -> DataFrame:
+    """Named arguments (``start_date`` and the others) as in ``studies.short_hedge_table``."""
     return st.short_hedge_table(north_power_forwards(spark, base),
-                                on_peak_daily_dart(spark, base))
+                                on_peak_daily_dart(spark, base), **strategy)
 
 
 def strategy_features(spark: SparkSession, base: str) -> DataFrame:
-    return st.strategy_features(short_hedge_table(spark, base), renewables_daily(spark, base),
-                                gas_and_heat_rate(spark, base))
+    curve = _report_curve(spark, base)
+    strategy = st.short_hedge_table(fw.north_power_forwards(curve), on_peak_daily_dart(spark, base))
+    gas_hr = fw.gas_and_heat_rate(fw.gas_nearby_contracts(fw.gas_forward_curve(curve)),
+                                  fw.north_heat_rate(curve))
+    return st.strategy_features(strategy, renewables_daily(spark, base), gas_hr)
 
 
 def monthly_spread_vs_renewables(spark: SparkSession, base: str) -> DataFrame:
@@ -353,43 +371,51 @@ def storage_report_ingest(spark: SparkSession, base: str) -> DataFrame:
                                          f"{run_folder(spark, 'storage')}/gas_storage")
 
 
-def price_obs_ingest(spark: SparkSession, base: str) -> DataFrame:
+def price_obs_ingest(spark: SparkSession, base: str, out_dir: str | None = None,
+                     dates: Iterable | None = None) -> DataFrame:
+    """Load the observations of ``dates`` (None: all) into the curated table at
+    ``out_dir`` (None: a new one) and return the whole table."""
     t = _t(spark, base)
-    curated, _ = ingest.ingest_price_obs(spark, t.price_obs, t.price_curves,
-                                         run_folder(spark, "price_obs"))
-    return curated
+    return ingest.ingest_price_obs(spark, t.price_obs, t.price_curves,
+                                   out_dir or run_folder(spark, "price_obs"), dates)[0]
 
 
-def forecast_obs_ingest(spark: SparkSession, base: str) -> DataFrame:
+def forecast_obs_ingest(spark: SparkSession, base: str, out_dir: str | None = None,
+                        dates: Iterable | None = None) -> DataFrame:
+    """As ``price_obs_ingest``, for forecasts and actuals."""
     t = _t(spark, base)
-    curated, _ = ingest.ingest_forecast_obs(spark, t.forecast_obs, t.forecast_curves,
-                                            run_folder(spark, "forecast_obs"))
-    return curated
+    return ingest.ingest_forecast_obs(spark, t.forecast_obs, t.forecast_curves,
+                                      out_dir or run_folder(spark, "forecast_obs"), dates)[0]
 
 
-def forward_settlement_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the settlement files under ``base`` into a new settlement table."""
+def forward_settlement_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the settlements under ``base`` into the settlement table at
+    ``out_dir`` (None: a new one) and return the whole table."""
     t = _t(spark, base)
     return ingest.upsert_settlements(spark, t.forward_prices, t.forwards,
-                                     f"{run_folder(spark, 'settlements')}/table", exists=False)
+                                     out_dir or run_folder(spark, "settlements"))
 
 
-def relational_price_extract(spark: SparkSession, base: str) -> DataFrame:
+def relational_price_extract(spark: SparkSession, base: str, start: str | None = None,
+                             end: str | None = None) -> DataFrame:
+    """RT hub observations from ``start`` up to ``end`` (None: unbounded)."""
     t = _t(spark, base)
-    return relational.extract_rt_hub_prices(t.price_obs, t.price_curves)
+    return relational.extract_rt_hub_prices(t.price_obs, t.price_curves, start, end)
 
 
-def rt_hub_price_stream(spark: SparkSession, base: str) -> DataFrame:
+def rt_hub_price_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run the maintained RT hub table over the observation files in ``base``
-    until they are all processed, then return the table."""
-    out = run_folder(spark, "rt_hub_prices")
+    until they are all processed, then return the table. Given the same
+    ``out_dir`` again, it goes on where it stopped."""
+    out = out_dir or run_folder(spark, "rt_hub_prices")
     stream = hourly.price_obs_stream(spark, base, "price_obs.parquet")
     hourly.start_rt_hub_prices(stream, _t(spark, base).price_curves, out).awaitTermination()
     return hourly.read_rt_hub_prices(spark, out)
 
 
-def hub_settlement_stream(spark: SparkSession, base: str) -> DataFrame:
-    out = run_folder(spark, "hub_settlements")
+def hub_settlement_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """As ``rt_hub_price_stream``, for the vendor's hub settlements."""
+    out = out_dir or run_folder(spark, "hub_settlements")
     stream = hourly.settlement_feed_stream(spark, base, "settlement_feed.parquet")
     hourly.start_hub_settlements(stream, out).awaitTermination()
     return hourly.read_hub_settlements(spark, out)
@@ -420,6 +446,10 @@ def _refresh_steps():
         ("gas_forward_curve", lambda t, w: fw.gas_forward_curve(w("forward_curve"))),
         ("gas_nearby_contracts", lambda t, w: fw.gas_nearby_contracts(w("gas_forward_curve"))),
         ("north_power_forwards", lambda t, w: fw.north_power_forwards(w("forward_curve"))),
+        ("fixed_lead_price", lambda t, w: fw.fixed_lead_price(w("north_power_forwards"))),
+        ("term_structure", lambda t, w: fw.term_structure(w("north_power_forwards"))),
+        ("wind_forecast_feed", lambda t, w: fd.wind_forecast_feed(t.renewable_feed)),
+        ("solar_forecast_feed", lambda t, w: fd.solar_forecast_feed(t.renewable_feed)),
         ("north_heat_rate", lambda t, w: fw.north_heat_rate(w("forward_curve"))),
         ("west_heat_rate", lambda t, w: fw.west_heat_rate(w("forward_curve"))),
     ]

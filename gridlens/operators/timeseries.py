@@ -29,12 +29,9 @@ def map_literal(mapping: Mapping) -> Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
 
-def recode(c: Column | str, mapping: Mapping, keep_unknown: bool = False) -> Column:
-    """Relabel codes through ``mapping``; unknown codes become null, or pass
-    through unchanged (as strings) when ``keep_unknown`` is set."""
-    c = _col(c)
-    labelled = F.try_element_at(map_literal(mapping), c)
-    return F.coalesce(labelled, c.cast("string")) if keep_unknown else labelled
+def recode(c: Column | str, mapping: Mapping) -> Column:
+    """Relabel codes through ``mapping``; unknown codes become null."""
+    return F.try_element_at(map_literal(mapping), _col(c))
 
 
 def pivot_mean(df: DataFrame, keys: Sequence[str], label: str, value: str,
@@ -152,19 +149,6 @@ def running_sum(c: Column | str, by: Sequence[str], order: str) -> Column:
     return F.when(c.isNotNull(), F.sum(c).over(w))
 
 
-def lead_rows(c: Column | str, by: Sequence[str], order: str, n: int) -> Column:
-    """Value ``n`` rows later in the series; null for the last ``n`` rows."""
-    return F.lead(_col(c), n).over(Window.partitionBy(*by).orderBy(order))
-
-
-def backfill(c: Column | str, by: Sequence[str], order: str) -> Column:
-    """Next present value, with no limit on the distance; trailing gaps stay
-    null. A running frame over descending time keeps this linear."""
-    w = (Window.partitionBy(*by).orderBy(F.col(order).desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return F.last(_col(c), ignorenulls=True).over(w)
-
-
 def seasonal_mean(c: Column | str, by: Sequence[str], month_end_col: str,
                   years: int = 5) -> Column:
     """Mean of the same calendar month over ``years`` years ending with the

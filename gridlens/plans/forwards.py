@@ -97,6 +97,13 @@ def prompt_month(curve: DataFrame, contract: str, after: str = "2017-01-01") ->
                        F.lit(codes.CURRENT_LABEL).alias("lbl"), *FORWARD_COLUMNS)
 
 
+def report_contracts(curve: DataFrame) -> DataFrame:
+    """The rows that the gas, north power and north heat-rate datasets use."""
+    contracts = [*codes.NORTH_POWER_CONTRACTS, codes.NORTH_HEAT_RATE]
+    return curve.where(F.col("contract").isin(contracts) |
+                       ((F.col("product") == codes.GAS_PRODUCT) & (F.col("hub") == codes.GAS_HUB)))
+
+
 def north_heat_rate(curve: DataFrame, after: str = "2017-01-01") -> DataFrame:
     """Prompt-month settlements of the north heat-rate contract."""
     return prompt_month(curve, codes.NORTH_HEAT_RATE, after)

@@ -3,13 +3,14 @@ seasonal norms, distribution summaries and profile clusters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import calendar as cal
 from gridlens.functions import codes
 from gridlens.operators import timeseries as ts
 from gridlens.plans.spot import clean_prices
+from gridlens.session import ensure_checkpoint_dir
 from gridlens.sources.tables import nan_to_null
 
 
@@ -106,6 +107,10 @@ def active_curves_per_day_approx(price_obs: DataFrame, rsd: float = 0.01) -> Dat
                  F.count(F.lit(1)).alias("rows")))
 
 
+#: Fixed, so that the groups don't change with the session's settings.
+PROFILE_PARTITIONS = 32
+
+
 def node_price_clusters(price_obs: DataFrame, price_curves: DataFrame, k: int = 4,
                         seed: int = 7, max_iter: int = 50) -> DataFrame:
     """Group settlement points by the shape of their average daily RT profile.
@@ -115,6 +120,10 @@ def node_price_clusters(price_obs: DataFrame, price_curves: DataFrame, k: int =
     only shape; an hour the point never quoted counts as its mean. K-means
     (Spark ML, distributed) assigns each point a cluster. Output: point,
     cluster, mean price, peak and trough hour of day, and profile spread.
+
+    The groups don't depend on how the input is partitioned: profiles are
+    dealt and ordered by point, and clusters are numbered by their first one.
+    They are kept in the shared folder, so the observations are read once.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -131,12 +140,19 @@ def node_price_clusters(price_obs: DataFrame, price_curves: DataFrame, k: int =
         F.avg("v").alias("mean_price"), F.stddev_pop("v").alias("profile_std"),
         F.max_by("h", "v").alias("peak_hour"), F.min_by("h", "v").alias("trough_hour"))
     scale = F.when(F.col("profile_std") > 0, F.col("profile_std")).otherwise(F.lit(1.0))
-    shape = F.array(*[F.coalesce((F.col(f"h{h}") - F.col("mean_price")) / scale, F.lit(0.0))
+    shape = F.array(*[F.coalesce(F.round((F.col(f"h{h}") - F.col("mean_price")) / scale, 6), F.lit(0.0))
                       for h in range(24)])
     features = profile.select("settlement_point", "mean_price", "profile_std", "peak_hour",
                               "trough_hour", array_to_vector(shape).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(features)
-    return model.transform(features).select(
-        "settlement_point", F.col("cluster").cast("int").alias("cluster"), "mean_price",
-        "peak_hour", "trough_hour", "profile_std")
+    ensure_checkpoint_dir(price_obs.sparkSession)
+    features = (features.repartition(PROFILE_PARTITIONS, "settlement_point")
+                .sortWithinPartitions("settlement_point").checkpoint())
+    if features.isEmpty():
+        found = features.withColumn("group", F.lit(0))
+    else:
+        found = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+                       predictionCol="group").fit(features).transform(features)
+    numbers = found.groupBy("group").agg(F.min("settlement_point").alias("first")).select(
+        "group", (F.row_number().over(Window.orderBy("first")) - 1).alias("cluster"))
+    return found.join(numbers, "group").select(
+        "settlement_point", "cluster", "mean_price", "peak_hour", "trough_hour", "profile_std")

@@ -225,18 +225,19 @@ def hub_monthly_dart_matrix(on_peak: DataFrame, hub: str = "north") -> DataFrame
     return ts.month_year_long(monthly, "month_end", [col])
 
 
-def hub_location_spreads(dart: DataFrame, reference: str = "north",
+def hub_location_spreads(da: DataFrame, rt: DataFrame, reference: str = "north",
                          hubs: Mapping[str, str] = codes.HUBS) -> DataFrame:
     """Hourly DA and RT price of each other main hub minus the reference hub
     (the location basis a desk hedges when it holds power at one hub and
-    sells at another); null when either price is missing."""
+    sells at another); null when either price is missing. Hours that only one
+    of the hourly DA and RT tables has are kept."""
     others = [p for p in hubs.values() if p != reference]
     cols = []
     for p in others:
         for m in ("da", "rt"):
             cols.append((F.col(f"{p}_{m}") - F.col(f"{reference}_{m}"))
                         .alias(f"{p}_{reference}_{m}"))
-    return dart.select("start_time", *cols)
+    return da.join(rt, "start_time", "full").select("start_time", *cols)
 
 
 def dart_hourly_shape(dart: DataFrame, hub: str = "north") -> DataFrame:

@@ -196,40 +196,39 @@ def short_hedge_table(power: DataFrame, on_peak: DataFrame, start_date: str = "2
                       days_before_settlement: int = 14, dart_volume: float = -100.0,
                       futures_volume: float = -100.0, include_uri: bool = False,
                       include_outliers: bool = False,
-                      uri_window: tuple[str, str] = ("2021-02-10", "2021-02-20"),
-                      outlier_limit: float = 1000.0, peak_hours: int = 16,
+                      uri_window: tuple[str, str] = ("2021-02-13", "2021-02-19"),
+                      outlier_limit: float = 5000.0, peak_hours: int = 16,
                       as_of: str | None = None) -> DataFrame:
     """Daily results of a short forward plus day-ahead/real-time hedge on
-    north power.
-
-    For each delivery day from ``start_date``, the forward quoted
-    ``days_before_settlement`` days earlier (weekends use the weekend
-    contract, see ``fixed_lead_price``) is sold and settled against the
-    on-peak day-ahead price; a day-ahead position is closed in real time.
-    ``spread`` is forward minus on-peak day-ahead, and the day's profit over
-    ``peak_hours`` hours is ``-peak_hours * (futures_volume * spread +
-    dart_volume * north_dart)``; volumes are negative for short positions.
-    ``cum_pnl`` is its running total. Repeated quotes of one day are
-    averaged. Unless included, the February 2021 winter-storm window and
-    days with ``|spread| >= outlier_limit`` are left out.
+    north power, one row per delivery day from ``start_date``.
+
+    The forward quoted ``days_before_settlement`` days before delivery
+    (weekends use the weekend contract, see ``fixed_lead_price``; repeated
+    quotes are averaged) is sold and settled against the on-peak day-ahead
+    price; a day-ahead position is closed in real time. ``spread`` is forward
+    minus on-peak day-ahead, and the day's profit over ``peak_hours`` hours is
+    ``-peak_hours * (futures_volume * spread + dart_volume * north_dart)``;
+    volumes are negative for short positions.
+
+    Every day stays. ``storm`` marks the February 2021 winter storm and
+    ``outlier`` days with ``|spread| >= outlier_limit``; unless included, such
+    days are not ``counted``: they have no ``cum_pnl``, the running profit.
     """
     legs = fixed_lead_price(power, tdelta=-days_before_settlement, as_of=as_of)
-    quotes = (legs.where(F.col("trade_date") >= _d(start_date))
-              .groupBy("trade_date", "contract", "quote_trade_date")
+    quotes = (legs.where(F.col("trade_date") >= _d(start_date)).groupBy("trade_date")
               .agg(F.avg("settlement_price").alias("forward_price")))
-    spot = on_peak.select(F.to_date("start_time").alias("trade_date"), "north_da", "north_rt",
-                          "north_dart")
-    rows = quotes.join(spot, "trade_date").withColumn(
-        "spread", F.col("forward_price") - F.col("north_da"))
-    if not include_uri:
-        rows = rows.where(~F.col("trade_date").between(_d(uri_window[0]), _d(uri_window[1])))
-    if not include_outliers:
-        rows = rows.where(F.abs("spread") < outlier_limit)
-    pnl = -peak_hours * (futures_volume * F.col("spread") + dart_volume * F.col("north_dart"))
-    rows = rows.withColumn("pnl", pnl)
-    return rows.select("trade_date", "contract", "quote_trade_date", "forward_price", "north_da",
-                       "north_rt", "north_dart", "spread", "pnl",
-                       ts.running_sum("pnl", [], "trade_date").alias("cum_pnl"))
+    spot = on_peak.select(F.to_date("start_time").alias("trade_date"), "north_da", "north_dart")
+    spread, storm, outlier = F.col("spread"), F.col("storm"), F.col("outlier")
+    rows = (quotes.join(spot, "trade_date")
+            .withColumn("spread", F.col("forward_price") - F.col("north_da"))
+            .withColumn("pnl", -peak_hours * (futures_volume * spread + dart_volume * F.col("north_dart")))
+            .withColumn("storm", F.col("trade_date").between(_d(uri_window[0]), _d(uri_window[1])))
+            .withColumn("outlier", F.coalesce(F.abs(spread) >= outlier_limit, F.lit(False)))
+            .withColumn("counted", (F.lit(include_uri) | ~storm) & (F.lit(include_outliers) | ~outlier))
+            .withColumn("counted_pnl", F.when(F.col("counted"), F.col("pnl"))))
+    return rows.select("trade_date", "forward_price", "north_da", "north_dart", "spread", "pnl",
+                       "storm", "outlier", "counted",
+                       ts.running_sum("counted_pnl", [], "trade_date").alias("cum_pnl"))
 
 
 FEATURE_COLUMNS = ["north_dart", "spread", "wind_rt", "wind_ma15", "solar_rt", "solar_ma15",
@@ -238,12 +237,14 @@ FEATURE_COLUMNS = ["north_dart", "spread", "wind_rt", "wind_ma15", "solar_rt", "
 
 def strategy_features(strategy: DataFrame, renewables: DataFrame,
                       gas_hr: DataFrame) -> DataFrame:
-    """Strategy days with daily renewables, prompt gas and heat rate, and
-    ``total_inter`` (wind plus solar). Only days present in all three stay."""
-    s = strategy.select("trade_date", "north_dart", "spread")
+    """Counted strategy days with daily renewables, prompt gas and heat rate,
+    and ``total_inter`` (wind plus solar). Only days present in all three stay,
+    one row each: repeated gas and heat-rate quotes are averaged."""
+    s = strategy.where("counted").select("trade_date", "north_dart", "spread")
     r = renewables.select(F.to_date("start_time").alias("trade_date"), "wind_rt", "wind_ma15",
                           "solar_rt", "solar_ma15")
-    g = gas_hr.select(F.col("date").alias("trade_date"), "gas_price", "hr")
+    g = gas_hr.groupBy(F.col("date").alias("trade_date")).agg(
+        F.avg("gas_price").alias("gas_price"), F.avg("hr").alias("hr"))
     rows = s.join(r, "trade_date").join(g, "trade_date")
     return rows.withColumn("total_inter", F.col("wind_rt") + F.col("solar_rt")).select(
         "trade_date", *FEATURE_COLUMNS)

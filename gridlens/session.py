@@ -2,8 +2,8 @@
 
 Jobs that write (exports, curated tables, streaming state) put their files
 under the folder the cluster names in ``spark.checkpoint.dir``. That setting
-is read from the session; a private folder is created only when it is unset,
-which is the case in local tests.
+is read from the session. Where it is unset, a local session gets a private
+folder, and on a cluster it is an error.
 """
 
 from __future__ import annotations

@@ -2,19 +2,20 @@
 tables with a quarantine, typed storage reports, review exports and the
 forward settlement upsert.
 
-Writes use dynamic partition overwrite, so rerunning a load for some dates
-replaces exactly those dates and leaves the rest of the table alone.
+Tables are written by ``VersionedTable``: rerunning a load for some dates
+replaces exactly those dates, and a stopped job leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.sources.tables import SCHEMAS, nan_to_null
+from gridlens.sources.versioned import VersionedTable
 
 CURATED_PRICE_SCHEMA = T.StructType([
     T.StructField("pcid", T.LongType()), T.StructField("start_time", T.TimestampNTZType()),
@@ -37,19 +38,6 @@ SETTLEMENT_TABLE_SCHEMA = T.StructType([
     T.StructField("trade_month", T.DateType())])
 
 
-def write_by_date(df: DataFrame, path: str, date_col: str = "date") -> None:
-    """Write ``df`` partitioned by ``date_col``, replacing only the dates it holds.
-
-    A rebalance on the date column first gives each date few, well-sized
-    files however the input was ordered (late rows would otherwise leave a
-    small file in every date each input task touches); adaptive execution
-    splits a date that holds a large share of the rows across several tasks.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.hint("rebalance", n, date_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
-
-
 def _quarantine_reason(checks: list[tuple[Column, str]]) -> Column:
     reason = F.lit(None).cast("string")
     for cond, text in reversed(checks):
@@ -58,50 +46,46 @@ def _quarantine_reason(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _ingest(spark: SparkSession, raw: DataFrame, curves: DataFrame, key: str,
-            curve_cols: list[str], schema: T.StructType, out_dir: str,
-            unknown_reason: str) -> tuple[DataFrame, DataFrame]:
+            schema: T.StructType, out_dir: str, dates: Iterable | None) -> tuple[DataFrame, DataFrame]:
+    curve_cols = [c for c in schema.names if c in curves.columns and c != key]
     known = curves.select(key, *curve_cols, F.lit(True).alias("_known"))
-    tagged = raw.join(known, key, "left").withColumn("reason", _quarantine_reason([
+    rows = raw.withColumn("date", F.to_date("start_time"))
+    if dates is not None:
+        dates = list(dates)
+        rows = rows.where(F.col("date").isin([F.lit(d).cast("date") for d in dates]))
+    rows = rows.join(known, key, "left").withColumn("reason", _quarantine_reason([
         (F.col("start_time").isNull(), "null start_time"),
-        (F.col("_known").isNull(), unknown_reason)]))
-    curated = tagged.where(F.col("reason").isNull()).select(
-        key, "start_time", nan_to_null("value").alias("value"), *curve_cols,
-        F.to_date("start_time").alias("date"))
-    run_id = uuid.uuid4().hex
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(
-        *raw.columns, "reason", F.lit(run_id).alias("run_id"))
-    curated_path, quarantine_path = f"{out_dir}/curated", f"{out_dir}/quarantine"
-    write_by_date(curated, curated_path)
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(quarantine_path))
-    # The written rows, as a plan over the same input: listing a table with
-    # one folder per date costs more than re-reading the raw files.
-    return (curated.select(*[f.name for f in schema.fields]),
-            spark.read.parquet(quarantine_path))
-
-
-def ingest_price_obs(spark: SparkSession, raw: DataFrame, curves: DataFrame,
-                     out_dir: str) -> tuple[DataFrame, DataFrame]:
+        (F.col("_known").isNull(), f"unknown {key}")]))
+    rows = rows.withColumn("value", F.when(F.col("reason").isNull(), nan_to_null("value")).otherwise(F.col("value")))
+    table = VersionedTable(spark, out_dir, T.StructType([*schema.fields, T.StructField("reason", T.StringType())]), "date")
+    table.replace(rows, dates)
+    written = table.read()
+    return (written.where(F.col("reason").isNull()).select(*schema.names),
+            written.where(F.col("reason").isNotNull()).select(*raw.columns, "reason"))
+
+
+def ingest_price_obs(spark: SparkSession, raw: DataFrame, curves: DataFrame, out_dir: str,
+                     dates: Iterable | None = None) -> tuple[DataFrame, DataFrame]:
     """Load raw price observations into a curated table partitioned by date.
 
+    ``raw`` is every observation there is, late files included. Without
+    ``dates`` the whole table is built from it; with ``dates`` all its rows of
+    these dates replace them, and other dates stay as they are.
+
     A row is placed when it has a start time and its curve is registered;
     repeated rows are all kept (later jobs average them) and NaN becomes
-    null. Every other row goes to the quarantine unchanged with a reason
-    ('null start_time' or 'unknown pcid') and the id of the run. Returns the
-    curated rows written by this run and the quarantine table.
+    null. Every other row is quarantined unchanged with a reason ('null
+    start_time' or 'unknown pcid'). Both are written in one pass; returns the
+    table's placed and its quarantined rows.
     """
-    return _ingest(spark, raw, curves, "pcid",
-                   ["settlement_point", "market_type", "interval_minutes"],
-                   CURATED_PRICE_SCHEMA, out_dir, "unknown pcid")
+    return _ingest(spark, raw, curves, "pcid", CURATED_PRICE_SCHEMA, out_dir, dates)
 
 
-def ingest_forecast_obs(spark: SparkSession, raw: DataFrame, curves: DataFrame,
-                        out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Load raw forecast and actual observations into a curated table
-    partitioned by date, quarantining rows with no start time ('null
-    start_time') or an unregistered curve ('unknown fcid')."""
-    return _ingest(spark, raw, curves, "fcid", ["type"], CURATED_FORECAST_SCHEMA, out_dir,
-                   "unknown fcid")
+def ingest_forecast_obs(spark: SparkSession, raw: DataFrame, curves: DataFrame, out_dir: str,
+                        dates: Iterable | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load raw forecast and actual observations into a curated table, in the
+    manner of ``ingest_price_obs``; unregistered curves are 'unknown fcid'."""
+    return _ingest(spark, raw, curves, "fcid", CURATED_FORECAST_SCHEMA, out_dir, dates)
 
 
 def read_storage_reports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -136,33 +120,25 @@ def export_rows(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
 
 
 def upsert_settlements(spark: SparkSession, batch: DataFrame, forwards: DataFrame,
-                       table_path: str, exists: bool) -> DataFrame:
+                       table_path: str) -> DataFrame:
     """Merge a batch of daily settlement rows into the settlement table.
 
     The table holds one row per curve and trade date, partitioned by trade
-    month. Within the batch, repeated rows and revisions of one key are
-    averaged (``revisions`` counts the rows seen). A batch key replaces the
-    table's row; other rows of the touched months are kept; untouched months
-    are not rewritten. Curve attributes come from the curve master. The
-    merged rows are checkpointed to the shared folder before the overwrite,
-    so the write never reads the partitions it replaces.
+    month; it is made if there is none. Within the batch, repeated rows and
+    revisions of one key are averaged (``revisions`` counts the rows seen). A
+    batch key replaces the table's row, but a key without a price in the batch
+    keeps the known one. Other rows stay, and untouched months aren't
+    rewritten. Curve attributes come from the curve master.
     """
+    table = VersionedTable(spark, table_path, SETTLEMENT_TABLE_SCHEMA, "trade_month")
     incoming = (batch.groupBy("curve_id", "trade_date")
                 .agg(F.avg("settlement_price").alias("settlement_price"),
                      F.count(F.lit(1)).alias("revisions"))
                 .join(forwards.select("curve_id", "strip", "expiration_date"), "curve_id", "left")
                 .withColumn("trade_month", F.trunc("trade_date", "month")))
-    incoming = incoming.select(*[f.name for f in SETTLEMENT_TABLE_SCHEMA.fields])
-    if exists:
-        current = spark.read.schema(SETTLEMENT_TABLE_SCHEMA).parquet(table_path)
-        touched = incoming.select("trade_month").distinct()
-        kept = (current.join(touched, "trade_month", "left_semi")
-                .join(incoming.select("curve_id", "trade_date"), ["curve_id", "trade_date"],
-                      "left_anti")
-                .select(*incoming.columns))
-        merged = incoming.unionByName(kept).checkpoint(eager=True)
-    else:
-        merged = incoming
-    write_by_date(merged, table_path, "trade_month")
-    return spark.read.schema(SETTLEMENT_TABLE_SCHEMA).parquet(table_path).select(
+    known = table.read().where(F.col("settlement_price").isNotNull()).select(
+        "curve_id", "trade_date", F.col("settlement_price").alias("known_price"))
+    table.merge(incoming.join(known, ["curve_id", "trade_date"], "left").withColumn(
+        "settlement_price", F.coalesce("settlement_price", "known_price")), ["curve_id", "trade_date"])
+    return table.read().select(
         "curve_id", "trade_date", "settlement_price", "revisions", "strip", "expiration_date")

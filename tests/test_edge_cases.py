@@ -180,12 +180,6 @@ def test_rolling_warm_up_and_running_sum(spark):
     assert out == [1.0, None, 3.0]
 
 
-def test_backfill(spark):
-    df = spark.createDataFrame([(1, None), (2, 5.0), (3, None)], "t int, v double")
-    out = [r.b for r in df.select("t", ts.backfill("v", [], "t").alias("b")).orderBy("t").collect()]
-    assert out == [5.0, 5.0, None]
-
-
 def test_seasonal_norm_first_output_day(spark):
     reports = [(D(y, 1, 31), v) for y, v in zip(range(2014, 2019), (10.0, 20.0, 30.0, 40.0, 50.0))]
     reports += [(D(y, m, 15), 1.0) for y in range(2014, 2019) for m in range(2, 13)]

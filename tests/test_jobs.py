@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import os
 
 import numpy as np
 import pandas as pd
@@ -20,6 +19,8 @@ from compare import compare_frames, duckdb_result
 from gridlens import jobs
 from gridlens.operators.stats import ols_fit
 from gridlens.plans import prices as pr
+from gridlens.plans import spot as sp
+from gridlens.plans import studies as st
 from gridlens.sources import ingest
 from gridlens.sources.tables import SCHEMAS
 from gridlens.streaming import hourly
@@ -121,59 +122,151 @@ def _raw_prices(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["price_obs"])
 
 
-def test_ingest_quarantines_and_rerun_replaces_one_date(spark, scratch):
+def test_ingest_keeps_late_rows_and_replaces_only_the_given_dates(spark, scratch):
+    # Made-up observations: copies, a row without a time, an unknown curve.
     curves = spark.createDataFrame([(1, "HB_NORTH", 60, "DAM")], SCHEMAS["price_curves"])
-    first = [(1, TS(2023, 1, 1, 0), 1.0), (1, TS(2023, 1, 1, 0), 1.0), (1, TS(2023, 1, 2, 0), 2.0),
-             (1, None, 3.0), (7, TS(2023, 1, 1, 1), float("nan"))]
-    curated, quarantine = ingest.ingest_price_obs(spark, _raw_prices(spark, first), curves, scratch)
+    rows = [(1, TS(2023, 1, 1, 0), 1.0), (1, TS(2023, 1, 1, 0), 1.0), (1, TS(2023, 1, 2, 0), 2.0),
+            (1, None, 3.0), (7, TS(2023, 1, 1, 1), 4.0)]
+    curated, quarantine = ingest.ingest_price_obs(spark, _raw_prices(spark, rows), curves, scratch)
     assert curated.count() == 3
-    reasons = sorted(r.reason for r in quarantine.collect())
-    assert reasons == ["null start_time", "unknown pcid"]
-    rerun = [(1, TS(2023, 1, 2, 5), 9.0)]
-    ingest.ingest_price_obs(spark, _raw_prices(spark, rerun), curves, scratch)
-    table = spark.read.schema(ingest.CURATED_PRICE_SCHEMA).parquet(f"{scratch}/curated")
-    got = sorted((r.start_time, r.value) for r in table.collect())
-    assert got == [(TS(2023, 1, 1, 0), 1.0), (TS(2023, 1, 1, 0), 1.0), (TS(2023, 1, 2, 5), 9.0)]
-
-
-def test_settlement_upsert_replaces_keys_and_keeps_others(spark, scratch):
+    assert sorted(r.reason for r in quarantine.collect()) == ["null start_time", "unknown pcid"]
+    # A second file brings a late row of the first day, and a change to the second day.
+    rows += [(1, TS(2023, 1, 1, 2), 5.0), (1, TS(2023, 1, 2, 1), 6.0)]
+    for _ in range(2):
+        curated, quarantine = ingest.ingest_price_obs(spark, _raw_prices(spark, rows), curves, scratch,
+                                                      [dt.date(2023, 1, 1)])
+        assert sorted((r.start_time, r.value) for r in curated.collect()) == [
+            (TS(2023, 1, 1, 0), 1.0), (TS(2023, 1, 1, 0), 1.0), (TS(2023, 1, 1, 2), 5.0), (TS(2023, 1, 2, 0), 2.0)]
+        assert quarantine.count() == 2
+    curated, quarantine = ingest.ingest_price_obs(spark, _raw_prices(spark, rows), curves, scratch)
+    assert (curated.count(), quarantine.count()) == (5, 2)
+
+
+def test_first_ingest_without_bad_rows(spark, scratch):
+    curves = spark.createDataFrame([(1, "LoadActuals")], SCHEMAS["forecast_curves"])
+    raw = spark.createDataFrame([(1, TS(2023, 1, 1, 0), float("nan"))], SCHEMAS["forecast_obs"])
+    curated, quarantine = ingest.ingest_forecast_obs(spark, raw, curves, scratch)
+    assert [r.value for r in curated.collect()] == [None] and quarantine.count() == 0
+
+
+def test_settlement_upsert_merges_and_keeps_known_prices(spark, scratch):
     fwd = spark.createDataFrame([(1, dt.date(2023, 2, 1), dt.date(2023, 1, 30), 1, 1, 1, 1, 1, 1)],
                                 SCHEMAS["forwards"])
     batch1 = spark.createDataFrame([(1, dt.date(2023, 1, 3), 10.0), (1, dt.date(2023, 1, 4), 11.0),
                                     (2, dt.date(2023, 1, 4), 5.0), (1, dt.date(2023, 1, 4), 13.0)],
                                    SCHEMAS["forward_prices"])
-    path = f"{scratch}/table"
-    ingest.upsert_settlements(spark, batch1, fwd, path, exists=False)
-    batch2 = spark.createDataFrame([(1, dt.date(2023, 1, 4), 20.0), (1, dt.date(2023, 2, 1), 30.0)],
-                                   SCHEMAS["forward_prices"])
-    out = ingest.upsert_settlements(spark, batch2, fwd, path, exists=True)
-    got = sorted((r.curve_id, r.trade_date, r.settlement_price, r.revisions, r.strip)
-                 for r in out.collect())
-    assert got == [(1, dt.date(2023, 1, 3), 10.0, 1, dt.date(2023, 2, 1)),
-                   (1, dt.date(2023, 1, 4), 20.0, 1, dt.date(2023, 2, 1)),
-                   (1, dt.date(2023, 2, 1), 30.0, 1, dt.date(2023, 2, 1)),
-                   (2, dt.date(2023, 1, 4), 5.0, 1, None)]
+    ingest.upsert_settlements(spark, batch1, fwd, scratch)
+    batch2 = spark.createDataFrame([(1, dt.date(2023, 1, 4), 20.0), (1, dt.date(2023, 2, 1), 30.0),
+                                    (1, dt.date(2023, 1, 3), None)], SCHEMAS["forward_prices"])
+    out = ingest.upsert_settlements(spark, batch2, fwd, scratch)
+    got = sorted((r.curve_id, r.trade_date, r.settlement_price, r.strip) for r in out.collect())
+    assert got == [(1, dt.date(2023, 1, 3), 10.0, dt.date(2023, 2, 1)),
+                   (1, dt.date(2023, 1, 4), 20.0, dt.date(2023, 2, 1)),
+                   (1, dt.date(2023, 2, 1), 30.0, dt.date(2023, 2, 1)),
+                   (2, dt.date(2023, 1, 4), 5.0, None)]
+
+
+@pytest.mark.parametrize("stop", ["before", "after"])
+@pytest.mark.parametrize("kind", ["rt", "hub"])
+def test_stream_stopped_in_a_batch_loses_nothing(spark, data_dir, scratch, monkeypatch, kind, stop):
+    """The second of two files stops once, next to the step that makes it current."""
+    from gridlens.plans.sql import load_sql
+    from gridlens.sources.versioned import VersionedTable
 
+    base, source, out = str(data_dir / "sf0.001"), f"{scratch}/source", f"{scratch}/out"
+    name = "price_obs" if kind == "rt" else "settlement_feed"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{base}/{name}.parquet").withColumn("part", F.rand(3) < 0.5)
+    curves = spark.read.schema(SCHEMAS["price_curves"]).parquet(f"{base}/price_curves.parquet")
 
-def test_stream_restart_neither_loses_nor_double_counts(spark, data_dir, scratch):
+    def run():
+        if kind == "rt":
+            query = hourly.start_rt_hub_prices(hourly.price_obs_stream(spark, source), curves, out)
+        else:
+            query = hourly.start_hub_settlements(hourly.settlement_feed_stream(spark, source), out)
+        query.awaitTermination()
+
+    rows = rows.persist()
+    rows.where("part").drop("part").coalesce(1).write.mode("append").parquet(source)
+    run()
+    rows.where("not part").drop("part").coalesce(1).write.mode("append").parquet(source)
+    switch = VersionedTable.switch
+
+    def stopped(table, number, state):
+        if stop == "after":
+            switch(table, number, state)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(VersionedTable, "switch", stopped)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run()
+    monkeypatch.setattr(VersionedTable, "switch", switch)
+    run()
+    read, sql = ((hourly.read_rt_hub_prices, "rt_hub_price_stream") if kind == "rt"
+                 else (hourly.read_hub_settlements, "hub_settlement_stream"))
+    difference = compare_frames(read(spark, out).toPandas(), duckdb_result(base, load_sql(sql)))
+    assert difference is None, difference
+
+
+def test_location_spreads_keep_hours_of_one_market(spark):
+    da = spark.createDataFrame([(TS(2023, 1, 1, 0), 1.0, 3.0, 5.0, 7.0)],
+                               "start_time timestamp_ntz, north_da double, west_da double, south_da double, houston_da double")
+    rt = spark.createDataFrame([(TS(2023, 1, 1, 1), 2.0, 1.0, 1.0, 1.0)],
+                               "start_time timestamp_ntz, north_rt double, west_rt double, south_rt double, houston_rt double")
+    out = sp.hub_location_spreads(da, rt).orderBy("start_time").collect()
+    assert [(r.west_north_da, r.west_north_rt) for r in out] == [(2.0, None), (None, -1.0)]
+
+
+def test_hedge_marks_days_and_features_have_one_row_per_day(spark):
+    day = dt.date
+    power = spark.createDataFrame(
+        [(t, s, p, "END") for s, p in ((day(2021, 2, 15), 30.0), (day(2021, 3, 1), 40.0), (day(2021, 3, 2), 9000.0),
+                                       (day(2021, 3, 3), None), (day(2021, 3, 4), 22.0))
+         for t in (s - dt.timedelta(14), s)], "trade_date date, strip date, settlement_price double, contract string")
+    on_peak = spark.createDataFrame([(TS(2021, m, d), 20.0, 1.0) for m, d in ((2, 15), (3, 1), (3, 2), (3, 3), (3, 4))],
+                                    "start_time timestamp_ntz, north_da double, north_dart double")
+    hedge = st.short_hedge_table(power, on_peak, as_of="2021-04-01")
+    got = [(r.trade_date.day, r.pnl, r.storm, r.outlier, r.counted, r.cum_pnl) for r in hedge.orderBy("trade_date").collect()]
+    assert got == [(15, 17600.0, True, False, False, None), (1, 33600.0, False, False, True, 33600.0),
+                   (2, 14369600.0, False, True, False, None), (3, None, False, False, True, None),
+                   (4, 4800.0, False, False, True, 38400.0)]
+    every = st.short_hedge_table(power, on_peak, as_of="2021-04-01", include_uri=True, include_outliers=True)
+    assert every.where("counted").count() == 5
+    renewables = spark.createDataFrame([(TS(2021, 3, d), 1.0, 1.0, 2.0, 2.0) for d in (1, 3, 4)],
+                                       "start_time timestamp_ntz, wind_rt double, wind_ma15 double, solar_rt double, solar_ma15 double")
+    gas = spark.createDataFrame([(day(2021, 3, 1), 2.0, 8.0), (day(2021, 3, 1), 4.0, 8.0), (day(2021, 3, 4), 5.0, 9.0)],
+                                "date date, gas_price double, hr double")
+    features = st.strategy_features(hedge, renewables, gas)
+    assert sorted((r.trade_date.day, r.gas_price) for r in features.collect()) == [(1, 3.0), (4, 5.0)]
+    assert st.with_leads(features, 1).where("trade_date = '2021-03-01'").first().lead_gas == 5.0
+
+
+def test_clusters_do_not_depend_on_shuffle_partitions(spark, data_dir):
+    found = []
+    for partitions in ("4", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = jobs.node_price_clusters(spark, str(data_dir / "sf0.001")).select("settlement_point", "cluster").collect()
+        found.append(sorted(map(tuple, rows)))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert found[0] == found[1]
+    nothing = pr.node_price_clusters(spark.createDataFrame([], SCHEMAS["price_obs"]),
+                                     spark.createDataFrame([], SCHEMAS["price_curves"]))
+    assert nothing.count() == 0
+
+
+def test_jobs_pass_parameters_on(spark, data_dir):
     base = str(data_dir / "sf0.001")
-    obs = spark.read.schema(SCHEMAS["price_obs"]).parquet(f"{base}/price_obs.parquet")
-    curves = spark.read.schema(SCHEMAS["price_curves"]).parquet(f"{base}/price_curves.parquet")
-    pdf = obs.toPandas()
-    source, out = f"{scratch}/source", f"{scratch}/out"
-    os.makedirs(source)
-    half = len(pdf) // 2
-    # Late rows: the second file also holds intervals already seen in the first.
-    pdf.iloc[:half].to_parquet(f"{source}/part-1.parquet", index=False, coerce_timestamps="us")
-    hourly.start_rt_hub_prices(hourly.price_obs_stream(spark, source), curves, out).awaitTermination()
-    pdf.iloc[half:].sample(frac=1.0, random_state=1).to_parquet(
-        f"{source}/part-2.parquet", index=False, coerce_timestamps="us")
-    hourly.start_rt_hub_prices(hourly.price_obs_stream(spark, source), curves, out).awaitTermination()
-    hourly.start_rt_hub_prices(hourly.price_obs_stream(spark, source), curves, out).awaitTermination()
-    got = hourly.read_rt_hub_prices(spark, out).toPandas()
-    from gridlens.plans.sql import load_sql
-    want = duckdb_result(base, load_sql("rt_hub_price_stream"))
-    assert compare_frames(got, want) is None, compare_frames(got, want)
+    leads = jobs.fixed_lead_price(spark, base, tdelta=-7, as_of="2022-01-01").where("day is null")
+    assert {r[0] for r in leads.selectExpr("datediff(strip, quote_trade_date)").distinct().collect()} == {7}
+    snapshots = jobs.term_structure(spark, base, enter_date="2022-03-02", window_1=1)
+    assert {str(r[0]) for r in snapshots.select("trade_date").distinct().collect()} <= {"2022-03-01", "2022-02-28", "2022-02-18"}
+    some = jobs.relational_price_extract(spark, base, "2021-01-01", "2021-01-02")
+    assert {str(r[0]) for r in some.selectExpr("date(start_time)").distinct().collect()} == {"2021-01-01"}
+
+
+@pytest.mark.parametrize("name", ["power_gas_basis", "feature_correlation"])
+def test_reports_read_the_settlements_once(spark, data_dir, name):
+    """They do while the decoded slice is kept; the report itself starts from that."""
+    assert "forward_prices.parquet" not in _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
 
 
 def _plan(df) -> str:
