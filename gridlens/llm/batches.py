@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,26 +38,20 @@ def map_text(df: DataFrame, columns: list[str], schema: str,
     return df.select(*columns).mapInArrow(run, schema)
 
 
-@contextmanager
-def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each query as it ends.
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished queries now.
 
-    For queries whose results are written out, which need them no more.
+    It does so once the driver's garbage collector finds that a query is no
+    longer in use, which can be long after its disk space is needed.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    spark.sparkContext._jvm.System.gc()
 
 
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
-    with tidy_shuffles(df.sparkSession):
-        return df.checkpoint()
+    release_shuffles(df.sparkSession)
+    return df.checkpoint()
 
 
 def in_fold(key: Column, folds: int, fold: int) -> Column:

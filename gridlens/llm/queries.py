@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import (
-    bpe, language, mixing, near_duplicates, quality, substrings, token_files, top_scores, toxicity)
+    bpe, language, mixing, near_duplicates, quality, repeated_bytes, substrings, token_files, top_scores, toxicity)
 from gridlens.llm.batches import in_fold, saved
 from gridlens.session import run_folder
 
@@ -87,3 +87,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of each document, and those that go as an earlier document has the passage."""
     return substrings.removals(table(spark, sf_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes of each document, and those in strings of 400 bytes that repeat."""
+    return repeated_bytes.removals(table(spark, sf_dir, "documents"))

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import map_text, saved
+from gridlens.llm.batches import map_text, release_shuffles, saved
 from gridlens.llm.hashing import prefix_sums, range_hashes, word_hashes
 from gridlens.llm.recompression import name_sequences
 
@@ -134,6 +134,7 @@ def repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
     earlier = windows.groupBy("window").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("window", "a")
     starts = saved(windows.join(earlier, "window").where(F.col("key") > F.col("a"))
                    .groupBy("key").agg(F.collect_set("start").alias("starts")))
+    release_shuffles(docs.sparkSession)
     return documents, candidates.select("key", "text").join(starts, "key")
 
 
