@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlens.session import ensure_checkpoint_dir
 
 #: Text handled at a time inside one task; longer single texts pass alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
