@@ -121,7 +121,9 @@ def mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, block: int = BLOCK,
              .select(F.col("number").alias("to_number"), "pass",
                      F.floor(F.col("place") / shard).alias("shard"), (F.col("place") % shard).alias("slot"),
                      shuffled(F.col("turn") % F.col("blocks"), F.col("blocks"), salt, F.col("number"), F.col("pass")).alias("to_block")))
-    return (slots.join(blocks, (F.col("to_number") == F.col("number")) & (F.col("to_block") == F.col("block")))
+    # The planner takes slots for few, as it doesn't foresee how many rows a
+    # sequence makes; unless told to shuffle them it would broadcast them all.
+    return (slots.hint("merge").join(blocks, (F.col("to_number") == F.col("number")) & (F.col("to_block") == F.col("block")))
             .select("source", "size", *own, "shard", "slot", "pass", "from_word", "words"))
 
 
