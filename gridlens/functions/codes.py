@@ -26,6 +26,9 @@ WIND_ACTUAL_KEYS = {"wn5gq": "HB_North", "ws2hb": "HB_South",
                     "ww8ke": "HB_West", "wt4pc": "Total"}
 # Short-term wind and solar forecast keys of the same feed.
 WIND_FORECAST_KEYS = ["fw1sy", "fw6nr", "fw3so", "fw9we"]
+# Forecast and actual wind key of each region.
+WIND_KEY_PAIRS = {"total": ("fw1sy", "wt4pc"), "north": ("fw6nr", "wn5gq"),
+                  "south": ("fw3so", "ws2hb"), "west": ("fw9we", "ww8ke")}
 SOLAR_FORECAST_KEYS = ["fs2sy", "fs5we", "fs8fw"]
 
 # Actual load curves: ids 110-117 are weather zones, 119-123 load zones.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlens.plans import forwards as fw
 from gridlens.plans import fundamentals as fd
+from gridlens.plans import outlook
 from gridlens.plans import prices as pr
 from gridlens.plans import spot as sp
 from gridlens.plans import studies as st
@@ -90,6 +91,10 @@ def dart_hourly_shape(spark: SparkSession, base: str) -> DataFrame:
     return sp.dart_hourly_shape(dart_spread(spark, base))
 
 
+def hub_price_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return sp.hub_price_reconciliation(hub_hourly_settlement(spark, base), real_time_hub_prices(spark, base))
+
+
 # Price series ----------------------------------------------------------------
 
 def hourly_price_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -124,6 +129,11 @@ def price_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return pr.price_quantiles_approx(t.price_obs, t.price_curves)
 
 
+def price_curve_completeness(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return pr.price_curve_completeness(t.price_obs, t.price_curves)
+
+
 def active_curves_per_day_approx(spark: SparkSession, base: str) -> DataFrame:
     return pr.active_curves_per_day_approx(_t(spark, base).price_obs)
 
@@ -356,6 +366,19 @@ def dart_fundamentals_regression(spark: SparkSession, base: str) -> DataFrame:
                                            load_actuals(spark, base), outage_totals(spark, base))
 
 
+def forward_premium_by_lead(spark: SparkSession, base: str) -> DataFrame:
+    return st.forward_premium_by_lead(north_power_forwards(spark, base), on_peak_daily_dart(spark, base))
+
+
+def wind_forecast_error_by_lead(spark: SparkSession, base: str) -> DataFrame:
+    return fd.wind_forecast_error_by_lead(_t(spark, base).renewable_feed)
+
+
+def north_price_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return outlook.north_price_forecast(day_ahead_hub_prices(spark, base), load_forecasts(spark, base),
+                                        temperature_forecast(spark, base), renewable_forecast(spark, base))
+
+
 # Loads, exports and maintained tables ------------------------------------------
 
 def negative_basis_days(spark: SparkSession, base: str) -> DataFrame:

@@ -243,3 +243,25 @@ def load_forecast_error_by_hour(error: DataFrame, zones: Sequence[str] | None =
             .groupBy("zone", cal.hour_ending("start_time").cast("int").alias("he"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("diff").alias("bias"),
                  F.avg(F.abs("diff")).alias("mae")))
+
+
+def wind_forecast_error_by_lead(renewable_feed: DataFrame,
+                                keys: Mapping[str, tuple[str, str]] = codes.WIND_KEY_PAIRS) -> DataFrame:
+    """Error of the vendor's wind forecasts per region and whole hours between
+    publication and delivery. A publication counts once, however often its
+    rows are repeated. ``keys`` has each region's forecast and actual key."""
+    regions = {key: region for region, pair in keys.items() for key in pair}
+    rows = renewable_feed.where(F.col("curve_key").isin(list(regions)) & F.col("value").isNotNull()).select(
+        ts.recode("curve_key", regions).alias("region"), "reference_date", "publish_time",
+        F.col("curve_key").isin([f for f, _ in keys.values()]).alias("is_forecast"), F.col("value").cast("double").alias("value"))
+    actual = rows.where(~F.col("is_forecast")).groupBy("region", "reference_date").agg(F.avg("value").alias("actual"))
+    forecast = (rows.where(F.col("is_forecast") & (F.col("publish_time") <= F.col("reference_date")))
+                .groupBy("region", "reference_date", "publish_time").agg(F.avg("value").alias("forecast")))
+    ahead = F.col("reference_date") - F.col("publish_time")
+    lead = F.extract(F.lit("DAY"), ahead) * 24 + F.extract(F.lit("HOUR"), ahead)
+    error = F.col("error")
+    return (forecast.join(actual, ["region", "reference_date"])
+            .select("region", lead.cast("int").alias("lead_hours"), (F.col("forecast") - F.col("actual")).alias("error"))
+            .groupBy("region", "lead_hours")
+            .agg(F.count(error).alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"),
+                 F.sqrt(F.avg(error * error)).alias("rmse")))

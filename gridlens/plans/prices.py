@@ -156,3 +156,32 @@ def node_price_clusters(price_obs: DataFrame, price_curves: DataFrame, k: int =
         "group", (F.row_number().over(Window.orderBy("first")) - 1).alias("cluster"))
     return found.join(numbers, "group").select(
         "settlement_point", "cluster", "mean_price", "peak_hour", "trough_hour", "profile_std")
+
+
+def price_curve_completeness(price_obs: DataFrame, price_curves: DataFrame,
+                             intervals: tuple[int, ...] = (15, 60)) -> DataFrame:
+    """Intervals of each curve and month that should have a price, have one,
+    lack one, or have several different ones: what to request again.
+
+    A curve is expected to post every interval between its first and its last
+    price. Intervals are numbered from 1970, so the expected ones are counted
+    without listing them.
+    """
+    curves = price_curves.where(F.col("interval_minutes").isin(list(intervals))).select("pcid", "interval_minutes")
+    per_day = F.lit(1440) / F.col("interval_minutes")
+    day_number = lambda d: F.datediff(d, F.lit("1970-01-01").cast("date"))
+    minute = F.hour("start_time") * 60 + F.minute("start_time")
+    number = (day_number(F.to_date("start_time")) * per_day + F.floor(minute / F.col("interval_minutes"))).cast("long")
+    slots = (clean_prices(price_obs).join(curves, "pcid")
+             .groupBy("pcid", "interval_minutes", cal.month_end("start_time").alias("month_end"), number.alias("slot"))
+             .agg(F.min("value").alias("low"), F.max("value").alias("high")))
+    months = slots.groupBy("pcid", "interval_minutes", "month_end").agg(
+        F.count(F.lit(1)).alias("present"), F.count_if(F.col("low") < F.col("high")).alias("revised"),
+        F.min("slot").alias("first"), F.max("slot").alias("last"))
+    curve = Window.partitionBy("pcid", "interval_minutes")
+    from_slot = F.greatest(F.min("first").over(curve), (day_number(F.trunc("month_end", "month")) * per_day).cast("long"))
+    to_slot = F.least(F.max("last").over(curve), ((day_number(F.col("month_end")) + 1) * per_day).cast("long") - 1)
+    counted = (ts.fill_gaps(months, ["pcid", "interval_minutes"], "month_end", "month")
+               .withColumn("expected", to_slot - from_slot + 1).withColumn("present", F.coalesce("present", F.lit(0).cast("long"))))
+    return counted.select("pcid", "month_end", "expected", "present", (F.col("expected") - F.col("present")).alias("missing"),
+                          F.coalesce("revised", F.lit(0).cast("long")).alias("revised"))

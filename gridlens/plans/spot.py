@@ -265,3 +265,23 @@ def rt_price_extremes_monthly(rt: DataFrame, spike: float = 1000.0,
                  F.count(F.when(F.col("price") < 0, True)).alias("negative_hours"),
                  F.count(F.when(F.col("price") >= spike, True)).alias("spike_hours"),
                  F.min("price").alias("min_price"), F.max("price").alias("max_price")))
+
+
+def hub_price_reconciliation(feed: DataFrame, rt: DataFrame, start: str = "2021-01-01 00:00:00",
+                             hubs: Mapping[str, str] = codes.HUBS) -> DataFrame:
+    """The vendor feed's hourly hub prices beside the warehouse's RT prices.
+
+    ``feed`` is ``hub_hourly_settlement``, ``rt`` is ``real_time_hub_prices``.
+    One row per hub and hour from ``start`` on that either source has a price
+    for; ``status`` says which has one, ``difference`` is feed minus RT.
+    """
+    since = F.col("start_time") >= F.lit(start).cast("timestamp_ntz")
+    vendor = feed.select(F.upper("curve_key").alias("hub"), cal.from_hour_ending("date", "hour").alias("start_time"),
+                         F.col("settlement").alias("feed_price")).where(since & F.col("feed_price").isNotNull())
+    warehouse = rt.where(since).select("start_time", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("hub"), F.col(f"{p}_rt").alias("rt_price")) for name, p in hubs.items()])))
+    both = vendor.join(warehouse.where(F.col("rt_price").isNotNull()), ["hub", "start_time"], "full")
+    return both.select(
+        "hub", "start_time", "feed_price", "rt_price", (F.col("feed_price") - F.col("rt_price")).alias("difference"),
+        F.when(F.col("rt_price").isNull(), "feed only").when(F.col("feed_price").isNull(), "warehouse only")
+        .otherwise("both").alias("status"))

@@ -318,3 +318,20 @@ def implied_heat_rate(on_peak: DataFrame, gas_hr: DataFrame) -> DataFrame:
     return rows.select("date", "north_da", "gas_price", implied.alias("implied_hr"),
                        F.col("hr").alias("quoted_hr"),
                        (implied - F.col("hr")).alias("hr_gap"))
+
+
+def forward_premium_by_lead(power: DataFrame, on_peak: DataFrame, after: str = "2018-01-01",
+                            contracts: Sequence[str] = (codes.WEEKDAY_DAILY, codes.WEEKEND_DAILY)) -> DataFrame:
+    """How far daily power forwards settled above the on-peak day-ahead price,
+    by the number of days from trade to delivery: what a buyer pays for
+    certainty. A day's repeated quotes are averaged to one premium."""
+    quotes = (power.where(F.col("contract").isin(list(contracts)) & (F.col("trade_date") > _d(after)) &
+                          (F.col("trade_date") <= F.col("strip")))
+              .groupBy("contract", "strip", "trade_date").agg(F.avg("settlement_price").alias("quote")))
+    spot = on_peak.select(F.to_date("start_time").alias("strip"), "north_da")
+    premium = F.col("premium")
+    return (quotes.join(spot, "strip").withColumn("premium", F.col("quote") - F.col("north_da"))
+            .where(premium.isNotNull())
+            .groupBy("contract", F.datediff("strip", "trade_date").alias("lead_days"))
+            .agg(F.count(premium).alias("n"), F.avg(premium).alias("mean_premium"),
+                 F.avg((premium > 0).cast("double")).alias("positive_share"), F.min(premium).alias("worst_premium")))
