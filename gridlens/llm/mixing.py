@@ -141,9 +141,9 @@ def mixed_documents(docs: DataFrame, seed: int = 0, key: str = "doc_id", source:
              .agg(F.sum("words").alias("taken"), F.collect_list(F.struct("from_word", "words")).alias("ranges"))
              .select(F.col("key").alias("mix_key"), F.col("digest").alias("mix_digest"),
                      F.when(F.col("taken") < F.col("size"), F.array_sort("ranges")).alias("mix_ranges")))
-    cut = F.expr("array_join(flatten(transform(mix_ranges, r -> slice(mix_words, int(r.from_word) + 1, int(r.words)))), ' ')")
-    every = F.when(F.col("mix_ranges").isNotNull(), F.regexp_extract_all(text, F.lit(WORD), 0))
+    # The words are bound to a name, or they would be split anew for each range.
+    cut = F.transform(F.array(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), lambda words: F.array_join(F.flatten(
+        F.transform("mix_ranges", lambda r: F.slice(words, r.from_word.cast("int") + 1, r.words.cast("int")))), " "))[0]
     return (docs.join(taken, F.col(key).eqNullSafe(F.col("mix_key")) & (F.xxhash64(text) == F.col("mix_digest")))
-            .withColumn("mix_words", every)
             .withColumn(text, F.when(F.col("mix_ranges").isNull(), F.col(text)).otherwise(cut))
             .select(*docs.columns))
