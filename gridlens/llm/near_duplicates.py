@@ -4,9 +4,11 @@ Each distinct run of five words is an element. Darts are thrown at it by
 hashing, so the same element gets the same darts in every document; the
 earliest dart at each coordinate makes the signature, and only about
 ``k log k`` darts are needed for a document of any length. Documents that
-agree on a band of coordinates are compared with leaders of that bucket by
-the exact Jaccard similarity of their elements, never with each other one by
-one. Links between different texts join classes.
+agree on a band of coordinates share a bucket. Its members are compared with
+leaders by the exact Jaccard similarity of their elements, and links join
+classes. Where members that didn't lead are still of several classes, a filter
+on their rarest elements finds every pair that can be similar. So two similar
+texts of a bucket always end in one class.
 
 Words are those between ASCII white space, unchanged. Texts of equal words
 are always one class. Texts of under five words have one element, all their
@@ -118,6 +120,66 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def unsettled(followers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (bucket, key) of buckets with several classes, with the ``class`` of each key."""
+    known = followers.join(labels, "key", "left").select("bucket", "key", F.coalesce("class", "key").alias("class"))
+    mixed = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return known.join(mixed, "bucket", "left_semi")
+
+
+def similar_by_rarest(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (key, class, text) of different classes that can be similar.
+
+    With the elements of all texts in one order, the first that two similar
+    texts share stands so early in both that enough others can follow. Rare
+    elements come first, so few texts share an early one. Their frequencies
+    are counted by hash slots: a collision changes the order, not the result.
+    """
+    slots = 1 << 20
+
+    def distinct(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        items, owner, _ = elements(some.column("text").to_pylist())
+        order = np.lexsort((items, owner))
+        items, owner = items[order], owner[order]
+        first = np.ones(len(items), bool)
+        first[1:] = (items[1:] != items[:-1]) | (owner[1:] != owner[:-1])
+        return items[first], owner[first]
+
+    def count(batches):
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            total += np.bincount((distinct(batch)[0] % np.uint64(slots)).astype(np.int64), minlength=slots)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    found = map_text(texts, ["text"], "slot long, n long", count).groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(slots, np.int64)
+    frequency[found["slot"].to_numpy(np.int64)] = found["n"]
+    shared = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def early(batches):
+        for batch in batches:
+            items, owner = distinct(batch)
+            order = np.lexsort((items, shared.value[(items % np.uint64(slots)).astype(np.int64)], owner))
+            items, owner = items[order], owner[order]
+            sizes = np.bincount(owner, minlength=batch.num_rows)
+            left = sizes[owner] - (np.arange(len(items)) - (np.cumsum(sizes) - sizes)[owner])
+            use = left >= similarity * sizes[owner] - 1e-6
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(owner[use])), batch.column("class").take(pa.array(owner[use])),
+                 pa.array(items[use].view(np.int64)), pa.array(left[use]), pa.array(sizes[owner[use]])],
+                names=["key", "class", "item", "left", "size"])
+
+    rows = saved(map_text(texts, ["key", "class", "text"], "key long, class long, item long, left long, size long", early))
+    several = rows.groupBy("item").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rows = saved(rows.join(several, "item", "left_semi"))
+    a, b = rows.alias("a"), rows.alias("b")
+    enough = F.least("a.left", "b.left") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    return (a.join(b, (F.col("a.item") == F.col("b.item")) & (F.col("a.key") < F.col("b.key"))
+                   & (F.col("a.class") != F.col("b.class")) & enough)
+            .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
+
+
 def classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of every document: key, ``class_id`` and ``n_links``.
 
@@ -173,10 +235,37 @@ def classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text:
 
     left = whole.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     right = whole.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    links = saved(map_text(pairs.join(left, "a").join(right, "b"), ["a", "b", "text_a", "text_b"],
-                           "a long, b long", compare, "text_a"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
-    found = connected(links).select(F.col("key").alias("first"), F.col("class").alias("class_id")).join(degree, "first")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return saved(map_text(pairs.join(left, "a").join(right, "b"), ["a", "b", "text_a", "text_b"],
+                              "a long, b long", compare, "text_a"))
+
+    def degrees() -> DataFrame:
+        return links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
+
+    links = verified(pairs)
+    labels = connected(links)
+    followers = buckets.join(leaders, "bucket").where(~F.array_contains("leaders", F.col("key"))).select("bucket", "key")
+    crowd = saved(unsettled(followers, labels))
+    # The member with most links is mostly the text that the others were copied from.
+    most = F.max(F.struct(F.coalesce("n_links", F.lit(0)), F.xxhash64("key"), "key", "class")).alias("most")
+    central = saved(crowd.join(degrees(), crowd.key == F.col("first"), "left").groupBy("bucket").agg(most)
+                    .select("bucket", F.col("most.key").alias("leader"), F.col("most.class").alias("leader_class")))
+    again = saved(crowd.join(central, "bucket").where(F.col("class") != F.col("leader_class"))
+                  .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+                  .join(pairs, ["a", "b"], "left_anti"))
+    links = links.union(verified(again))
+    labels = connected(links)
+
+    followers = crowd.join(central, "bucket").where(F.col("key") != F.col("leader"))
+    rest = unsettled(followers.select("bucket", "key"), labels).select("key", "class").distinct()
+    last = similar_by_rarest(saved(whole.join(rest, "key")), similarity)
+    more = verified(saved(last.join(pairs.union(again), ["a", "b"], "left_anti")))
+    if not more.isEmpty():
+        links = links.union(more)
+        labels = connected(links)
+    degree = degrees()
+    found = labels.select(F.col("key").alias("first"), F.col("class").alias("class_id")).join(degree, "first")
     kind = docs.schema[key].dataType
     return members.join(found, "first", "left").select(
         F.col("key").cast(kind).alias(key), F.coalesce("class_id", "first").cast(kind).alias("class_id"),

@@ -95,6 +95,36 @@ def test_near_duplicate_classes(docs, texts):
     assert found == {i: 0 if i in (0, 5, 6) else i for i in range(len(texts))}
 
 
+def test_copies_stay_with_an_original_of_any_key(spark):
+    """Copies with six changed words each are near the original, but not near each other."""
+    rng = random.Random(8)
+    original = prose(rng, 400).split()
+    rows = []
+    for i in range(120):
+        copy = list(original)
+        for at in range(rng.randrange(10, 60), 400, 60) if i != 60 else ():
+            copy[at] = f"changed{i}"
+        rows.append((i, " ".join(copy)))
+    found = near_duplicates.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0}
+
+
+def test_rarest_elements_find_every_similar_pair(spark):
+    """Texts of one family, from equal to unlike, each a class of its own."""
+    rng = random.Random(9)
+    base, rows = prose(rng, 200).split(), []
+    for i in range(40):
+        text = list(base)
+        for at in rng.sample(range(200), i % 8):
+            text[at] = f"changed{rng.randrange(60)}"
+        rows.append((i, i, " ".join(text[:200 - 3 * (i % 5)])))
+    runs = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in (r[2].split() for r in rows)]
+    similar = {(a, b) for b in range(40) for a in range(b) if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])}
+    table = spark.createDataFrame(rows, "key long, class long, text string")
+    found = {tuple(r) for r in near_duplicates.similar_by_rarest(table, 0.8).collect()}
+    assert similar and similar <= found and len(found) < 40 * 39 // 2
+
+
 def test_weighted_darts_estimate_similarity():
     rng = np.random.default_rng(2)
     items = rng.integers(0, 1 << 62, 600).astype(np.uint64)
