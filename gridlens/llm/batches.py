@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.session import ensure_checkpoint_dir
+from gridlens.session import run_folder
 
 #: Text handled at a time inside one task; longer single texts pass alone.
 SLICE_BYTES = 2 << 20
@@ -38,20 +39,33 @@ def map_text(df: DataFrame, columns: list[str], schema: str,
     return df.select(*columns).mapInArrow(run, schema)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished queries now.
-
-    It does so once the driver's garbage collector finds that a query is no
-    longer in use, which can be long after its disk space is needed.
-    """
-    spark.sparkContext._jvm.System.gc()
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folder of each table that ``saved`` wrote.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and kept in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    release_shuffles(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, computed once and kept as Parquet in the shared folder.
+
+    The shuffle files behind them are deleted at once, the rows by ``discard``.
+    """
+    spark = df.sparkSession
+    folder, before = run_folder(spark, "steps"), spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned and that nothing will read again."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def in_fold(key: Column, folds: int, fold: int) -> Column:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import map_text, saved
+from gridlens.llm.batches import discard, map_text, saved
 from gridlens.llm.hashing import mix, range_hashes, prefix_sums, window_hashes, word_hashes
 
 COORDINATES, BAND = 125, 5
@@ -108,16 +108,18 @@ def connected(links: DataFrame) -> DataFrame:
     """
     both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
     labels = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("class")).withColumnRenamed("a", "key"))
-    while True:
+    moving = True
+    while moving:
         near = (both.join(labels, both.b == labels.key).groupBy("a").agg(F.min("class").alias("near")))
         moved = labels.join(near, labels.key == near.a).select(
             "key", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         up = labels.select(F.col("key").alias("up_key"), F.col("class").alias("up"))
         after = saved(moved.join(up, moved["class"] == up.up_key).select(
             "key", "old", F.least("class", "up").alias("class")))
-        labels = after.select("key", "class")
-        if after.where(F.col("old") != F.col("class")).isEmpty():
-            return labels
+        discard(labels)
+        labels, moving = after, not after.where(F.col("old") != F.col("class")).isEmpty()
+    discard(both)
+    return labels.select("key", "class")
 
 
 def unsettled(followers: DataFrame, labels: DataFrame) -> DataFrame:

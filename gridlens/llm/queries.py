@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import (
-    bpe, language, mixing, near_duplicates, quality, repeated_bytes, substrings, token_files, top_scores, toxicity)
+    bpe, language, mixing, near_duplicates, near_vectors, quality, repeated_bytes, substrings, token_files, top_scores, toxicity)
 from gridlens.llm.batches import in_fold, saved
 from gridlens.session import run_folder
 
@@ -92,3 +92,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes of each document, and those in strings of 400 bytes that repeat."""
     return repeated_bytes.removals(table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links of every vector at a cosine of 0.9, and the one kept of each connected group."""
+    return near_vectors.groups(table(spark, sf_dir, "embeddings"))

@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import map_text, release_shuffles, saved
-from gridlens.llm.hashing import BYTE_CODES, prefix_sums, range_hashes
+from gridlens.llm.batches import discard, map_text, saved
+from gridlens.llm.hashing import BYTE_CODES, mix, prefix_sums, range_hashes
 from gridlens.llm.substrings import free_windows, ragged
 
 LENGTH = 400
@@ -40,21 +40,24 @@ def joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return raw, np.cumsum([0] + [len(p) for p in parts]), prefix_sums(BYTE_CODES[raw])
 
 
-def anchors(sums: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, name and text of all anchors."""
-    starts = np.arange(max(0, len(sums) - ANCHOR))
-    names = range_hashes(sums, starts, starts + ANCHOR)
-    at = np.flatnonzero(names % np.uint64(EVERY) == 0)
+def anchors(raw: np.ndarray, first: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, name and text of all anchors. Their first eight bytes choose them."""
+    eight, padded = np.empty(len(raw) + 8, np.uint64), raw.tobytes() + bytes(16)
+    for at in range(8):
+        some = eight[at::8]
+        some[:] = np.frombuffer(padded, "<u8", len(some), at)
+    at = np.flatnonzero(mix(eight[:len(raw)]) % np.uint64(EVERY) == 0)
     owner = np.searchsorted(first, at, "right") - 1
     inside = at + ANCHOR <= first[owner + 1]
-    return at[inside], names[at[inside]], owner[inside]
+    at = at[inside]
+    return at, range_hashes(sums, at, at + ANCHOR), owner[inside]
 
 
 def cells(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
     """Runs of open strings with one first anchor: text's row, first and last
     start within the text, hash of all their bytes, name of the anchor (0: none)."""
-    _, first, sums = joined(batch.column("text").to_pylist())
-    at, names, _ = anchors(sums, first)
+    raw, first, sums = joined(batch.column("text").to_pylist())
+    at, names, _ = anchors(raw, first, sums)
     row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("open")).to_numpy())
     place = batch.column("open").flatten().to_numpy().reshape(-1, 2)
     row, sizes = row[::2], place[:, 1] - place[:, 0] + 1
@@ -90,8 +93,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     def sketch(batches):
         for batch in batches:
             texts = batch.column(text).to_pylist()
-            _, first, sums = joined(texts)
-            at, names, owner = anchors(sums, first)
+            raw, first, sums = joined(texts)
+            at, names, owner = anchors(raw, first, sums)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key).cast(pa.int64()), pa.array(np.diff(first)),
                  pa.array([hashlib.sha256((t or "").encode()).hexdigest() for t in texts], pa.string()),
@@ -119,6 +122,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
 
     wanted = long.select("key", "n_bytes").join(once, "key", "left").mapInArrow(left_over, "key long, open array<int>")
     candidates = saved(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(wanted, "key"))
+    documents = saved(sketches.select("key", "n_bytes", "sha256"))
+    discard(sketches)
 
     def as_cells(batches):
         for batch in batches:
@@ -154,8 +159,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
     copies = found.join(distinct.where("n > 1").select("cell", "name"), ["cell", "name"]).select("key", "low", "high")
     spans = saved(parts.union(copies).groupBy("key").agg(
         F.flatten(F.collect_list(F.array("low", F.col("high") + length))).alias("spans")))
-    release_shuffles(docs.sparkSession)
-    return sketches.select("key", "n_bytes", "sha256"), candidates.select("key", "text").join(spans, "key")
+    discard(found, single)
+    return documents, candidates.select("key", "text").join(spans, "key")
 
 
 def removals(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -23,7 +23,7 @@ class SegmentEncoder:
     many segments are remembered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 150_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def split(self, text: str) -> list[str]:

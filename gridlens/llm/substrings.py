@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import map_text, release_shuffles, saved
+from gridlens.llm.batches import discard, map_text, saved
 from gridlens.llm.hashing import prefix_sums, range_hashes, word_hashes
 from gridlens.llm.recompression import name_sequences
 
@@ -83,17 +83,16 @@ def repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
             name, owner, low, high = decided_symbols(words, first, window)
             yield pa.RecordBatch.from_arrays([
                 batch.column(key).cast(pa.int64()), pa.array(np.diff(first)),
-                pa.array(range_hashes(prefix_sums(words), first[:-1], first[1:]).view(np.int64)),
                 pa.array([hashlib.sha256(b" ".join(t.encode().split())).hexdigest() for t in texts], pa.string()),
                 ragged(name.view(np.int64), owner, len(texts)),
                 ragged((low - first[owner]).astype(np.int32), owner, len(texts)),
                 ragged((high - low).astype(np.int8), owner, len(texts))],
-                names=["key", "n_words", "words", "sha256", "names", "lows", "lengths"])
+                names=["key", "n_words", "sha256", "names", "lows", "lengths"])
 
-    sketches = saved(map_text(docs, [key, text], "key long, n_words long, words long, sha256 string, "
+    sketches = saved(map_text(docs, [key, text], "key long, n_words long, sha256 string, "
                               "names array<long>, lows array<int>, lengths array<byte>", sketch, text))
-    earliest = sketches.groupBy("words", "n_words").agg(F.min("key").alias("earliest"))
-    documents = saved(sketches.select("key", "n_words", "words", "sha256").join(earliest, ["words", "n_words"])
+    earliest = sketches.groupBy("sha256").agg(F.min("key").alias("earliest"))
+    documents = saved(sketches.select("key", "n_words", "sha256").join(earliest, "sha256")
                       .select("key", "n_words", "sha256",
                               ((F.col("n_words") >= window) & (F.col("earliest") < F.col("key"))).alias("copied")))
     others = documents.where(~F.col("copied") & (F.col("n_words") >= window)).select("key", "n_words")
@@ -119,6 +118,7 @@ def repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
 
     wanted = others.join(own, "key", "left").mapInArrow(left_over, "key long, open array<int>")
     candidates = saved(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(wanted, "key"))
+    discard(sketches)
 
     def compared(batches):
         for batch in batches:
@@ -134,7 +134,6 @@ def repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
     earlier = windows.groupBy("window").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("window", "a")
     starts = saved(windows.join(earlier, "window").where(F.col("key") > F.col("a"))
                    .groupBy("key").agg(F.collect_set("start").alias("starts")))
-    release_shuffles(docs.sparkSession)
     return documents, candidates.select("key", "text").join(starts, "key")
 
 
