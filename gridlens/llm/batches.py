@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,29 +14,32 @@ from pyspark.sql import functions as F
 from gridlens.session import run_folder
 
 #: Text handled at a time inside one task; longer single texts pass alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the ``sizes`` of a part's rows sum up to ``most`` at most, or it has one row."""
+    start, ends = 0, np.cumsum(sizes)
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], *texts: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``SLICE_BYTES`` of text at most."""
     for batch in batches:
-        sizes = batch.column(text).cast(pa.large_string())
-        start = held = 0
-        for row, size in enumerate(pc.binary_length(sizes).fill_null(0).to_pylist()):
-            if held and held + size > SLICE_BYTES:
-                yield batch.slice(start, row - start)
-                start, held = row, 0
-            held += size
-        if start < batch.num_rows:
-            yield batch.slice(start)
+        lengths = [pc.binary_length(batch.column(t).cast(pa.large_string())).fill_null(0).to_numpy() for t in texts]
+        yield from slices(batch, sum(lengths), SLICE_BYTES)
 
 
 def map_text(df: DataFrame, columns: list[str], schema: str,
              function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-             text: str = "text") -> DataFrame:
-    """Run ``function`` over slices of the named columns."""
+             *texts: str) -> DataFrame:
+    """Run ``function`` over slices of the named columns, cut by the columns ``texts`` (none: ``text``)."""
     def run(batches):
-        yield from function(text_slices(batches, text))
+        yield from function(text_slices(batches, *(texts or ("text",))))
     return df.select(*columns).mapInArrow(run, schema)
 
 

@@ -1,11 +1,12 @@
 """Near duplicates by weighted MinHash with darts, banded joining and an exact check.
 
-Each distinct run of five words is an element. Darts are thrown at it by
-hashing, so the same element gets the same darts in every document; the
-earliest dart at each coordinate makes the signature, and only about
+Each distinct run of five words is an element; how often a text has it is its
+weight. Darts are thrown at it by
+hashing, so the same element gets the same darts in every document, and more
+of them hit where it weighs more; the earliest dart at each coordinate makes the signature, and only about
 ``k log k`` darts are needed for a document of any length. Documents that
 agree on a band of coordinates share a bucket. Its members are compared with
-leaders by the exact Jaccard similarity of their elements, and links join
+leaders by the exact weighted Jaccard similarity of their elements, and links join
 classes. Where members that didn't lead are still of several classes, a filter
 on their rarest elements finds every pair that can be similar. So two similar
 texts of a bucket always end in one class.
@@ -18,6 +19,7 @@ integers and never null; the class is named by its smallest key.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 import numpy as np
@@ -31,33 +33,45 @@ from gridlens.llm.hashing import mix, range_hashes, prefix_sums, window_hashes,
 COORDINATES, BAND = 125, 5
 
 
-def elements(texts: list[str], size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed runs of ``size`` words, the text each belongs to, and a hash of
-    each whole text's words (0: no word)."""
+def elements(texts: list[str], size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed runs of ``size`` words and the text each belongs to; a shorter
+    text has one element, all its words."""
     hashes, first = word_hashes(texts)
     counts = np.diff(first)
-    whole = np.where(counts > 0, range_hashes(prefix_sums(hashes), first[:-1], first[1:]), 0).astype(np.uint64)
     runs = window_hashes(hashes, size)
     owner = np.repeat(np.arange(len(texts)), counts)[:len(runs)]
     inside = np.arange(len(runs)) + size <= first[1:][owner] if len(runs) else np.zeros(0, bool)
     short = np.flatnonzero((counts > 0) & (counts < size))
-    return np.concatenate([runs[inside], whole[short]]), np.concatenate([owner[inside], short]), whole
+    whole = range_hashes(prefix_sums(hashes), first[short], first[short + 1])
+    return np.concatenate([runs[inside], whole]), np.concatenate([owner[inside], short])
 
 
-def throw_darts(items: np.ndarray, owner: np.ndarray, texts: int, weights: np.ndarray | None = None,
-                k: int = COORDINATES) -> np.ndarray:
+def weighted(items: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct elements of each text, in order, and how often it has them."""
+    order = np.lexsort((items, owner))
+    items, owner = items[order], owner[order]
+    first = np.ones(len(items), bool)
+    first[1:] = (items[1:] != items[:-1]) | (owner[1:] != owner[:-1])
+    at = np.flatnonzero(first)
+    return items[at], owner[at], np.diff(np.append(at, len(items)))
+
+
+def units(items: np.ndarray, owner: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut weighted elements into units with names of their own: names, texts, and room (1, or less for a last part)."""
+    count = np.ceil(weights).astype(np.int64)
+    level = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    names = mix(np.repeat(items, count) + level.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    return names, np.repeat(owner, count), np.minimum(np.repeat(weights, count) - level, 1)
+
+
+def throw_darts(items: np.ndarray, owner: np.ndarray, texts: int, weights: np.ndarray, k: int = COORDINATES) -> np.ndarray:
     """Signature of each weighted set: for each coordinate the earliest dart.
 
     A whole unit of weight is a region of its own, and a last part of a unit
-    takes only the darts that fall into it. Copies of an item in one set
-    count once. Sets without items keep zeros.
+    takes only the darts that fall into it. Sets without items keep zeros.
     """
-    if weights is not None:
-        units = np.ceil(weights).astype(np.int64)
-        level = np.arange(units.sum()) - np.repeat(np.cumsum(units) - units, units)
-        items, owner, room = np.repeat(items, units), np.repeat(owner, units), np.repeat(weights, units) - level
-        items = mix(items + level.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
-    else:
+    items, owner, room = units(items, owner, weights)
+    if (room == 1).all():
         room = None
     sizes = np.bincount(owner, minlength=texts)
     out = np.zeros((texts, k), np.uint64)
@@ -140,12 +154,7 @@ def similar_by_rarest(texts: DataFrame, similarity: float) -> DataFrame:
     slots = 1 << 20
 
     def distinct(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        items, owner, _ = elements(some.column("text").to_pylist())
-        order = np.lexsort((items, owner))
-        items, owner = items[order], owner[order]
-        first = np.ones(len(items), bool)
-        first[1:] = (items[1:] != items[:-1]) | (owner[1:] != owner[:-1])
-        return items[first], owner[first]
+        return units(*weighted(*elements(some.column("text").to_pylist())))[:2]
 
     def count(batches):
         total = np.zeros(slots, np.int64)
@@ -172,14 +181,17 @@ def similar_by_rarest(texts: DataFrame, similarity: float) -> DataFrame:
                  pa.array(items[use].view(np.int64)), pa.array(left[use]), pa.array(sizes[owner[use]])],
                 names=["key", "class", "item", "left", "size"])
 
-    rows = saved(map_text(texts, ["key", "class", "text"], "key long, class long, item long, left long, size long", early))
-    several = rows.groupBy("item").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    rows = saved(rows.join(several, "item", "left_semi"))
+    all_rows = saved(map_text(texts, ["key", "class", "text"], "key long, class long, item long, left long, size long", early))
+    several = all_rows.groupBy("item").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rows = saved(all_rows.join(several, "item", "left_semi"))
+    discard(all_rows)
     a, b = rows.alias("a"), rows.alias("b")
     enough = F.least("a.left", "b.left") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    return (a.join(b, (F.col("a.item") == F.col("b.item")) & (F.col("a.key") < F.col("b.key"))
-                   & (F.col("a.class") != F.col("b.class")) & enough)
-            .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
+    pairs = saved(a.join(b, (F.col("a.item") == F.col("b.item")) & (F.col("a.key") < F.col("b.key"))
+                         & (F.col("a.class") != F.col("b.class")) & enough)
+                  .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
+    discard(rows)
+    return pairs
 
 
 def classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,27 +201,27 @@ def classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text:
     """
     def sketch(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                items, owner, whole = elements([t or "" for t in some.column(text).to_pylist()])
-                names = bands(throw_darts(items, owner, some.num_rows)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(key).cast(pa.int64()), pa.array(whole.view(np.int64)),
-                     pa.FixedSizeListArray.from_arrays(pa.array(names.ravel()), names.shape[1]).cast(pa.list_(pa.int64()))],
-                    names=["key", "words", "bands"])
-
-    sketches = saved(map_text(docs, [key, text], "key long, words long, bands array<long>", sketch, text))
-    texts = sketches.groupBy("words").agg(F.min("key").alias("first"))
-    alone = F.col("words") == 0
-    members = sketches.select("key", "words").join(texts, "words").select(
-        "key", F.when(alone, F.col("key")).otherwise(F.col("first")).alias("first"))
-
-    distinct = sketches.where(~alone).join(texts, "words").where(F.col("key") == F.col("first"))
-    buckets = saved(distinct.select("key", F.explode("bands").alias("bucket")))
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            items, owner, weights = weighted(*elements(texts))
+            names = bands(throw_darts(items, owner, len(texts), weights)).view(np.int64)
+            words = [t.encode().split() for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(key).cast(pa.int64()), pa.array([hashlib.sha256(b" ".join(w)).digest() if w else None for w in words], pa.binary()),
+                 pa.FixedSizeListArray.from_arrays(pa.array(names.ravel()), names.shape[1]).cast(pa.list_(pa.int64()))],
+                names=["key", "words", "bands"])
+
+    sketches = saved(map_text(docs, [key, text], "key long, words binary, bands array<long>", sketch, text))
+    texts = sketches.where("words is not null").groupBy("words").agg(F.min("key").alias("first"))
+    members = saved(sketches.select("key", "words").join(texts, "words", "left").select("key", F.coalesce("first", "key").alias("first")))
+    distinct = members.where("key = first").select("key").distinct()
+    buckets = saved(sketches.where("words is not null").join(distinct, "key", "left_semi").select("key", F.explode("bands").alias("bucket")).distinct())
+    discard(sketches)
     order = F.struct(F.xxhash64("key").alias("h"), F.col("key").alias("key"))
-    leaders = (buckets.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.min(order).alias("any"))
-               .where(F.col("low") < F.col("high")).select("bucket", F.array_distinct(F.array("low", "any.key")).alias("leaders")))
-    pairs = saved(buckets.join(leaders, "bucket").select("key", F.explode("leaders").alias("leader"))
+    leaders = saved(buckets.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.min(order).alias("any"))
+                    .where(F.col("low") < F.col("high")).select("bucket", F.array_distinct(F.array("low", "any.key")).alias("leaders")))
+    shared = saved(buckets.join(leaders, "bucket"))  # buckets of one member are most and not needed again
+    discard(buckets, leaders)
+    pairs = saved(shared.select("key", F.explode("leaders").alias("leader"))
                   .where(F.col("key") != F.col("leader"))
                   .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct())
 
@@ -217,57 +229,52 @@ def classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text:
     whole = saved(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(wanted, "key"))
 
     def compare(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                some = batch.slice(at, 200)
-                sides = [some.column(n).to_pylist() for n in ("text_a", "text_b")]
-                items, owner, _ = elements(sides[0] + sides[1])
-                rows, right = owner % some.num_rows, owner >= some.num_rows
-                # One entry for each element of each side, the sides' equal ones next to each other.
-                order = np.lexsort((right, items, rows))
-                items, rows, right = items[order], rows[order], right[order]
-                same = np.zeros(len(items), bool)
-                same[1:] = (items[1:] == items[:-1]) & (rows[1:] == rows[:-1])
-                shared = same.copy()
-                shared[1:] &= right[1:] != right[:-1]
-                union = np.bincount(rows[~same], minlength=some.num_rows)
-                common = np.bincount(rows[shared], minlength=some.num_rows)
-                near = common >= similarity * union - 1e-9
-                yield some.select(["a", "b"]).filter(pa.array(near))
+        for some in batches:
+            sides = [some.column(n).to_pylist() for n in ("text_a", "text_b")]
+            items, owner, _ = units(*weighted(*elements(sides[0] + sides[1])))
+            rows = owner % some.num_rows
+            order = np.lexsort((items, rows))
+            items, rows = items[order], rows[order]
+            both = (items[1:] == items[:-1]) & (rows[1:] == rows[:-1])  # each unit stands once on a side
+            common = np.bincount(rows[1:][both], minlength=some.num_rows)
+            union = np.bincount(rows, minlength=some.num_rows) - common
+            yield some.select(["a", "b"]).filter(pa.array(common >= similarity * union - 1e-9))
 
     left = whole.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
     right = whole.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return saved(map_text(pairs.join(left, "a").join(right, "b"), ["a", "b", "text_a", "text_b"],
-                              "a long, b long", compare, "text_a"))
+                              "a long, b long", compare, "text_a", "text_b"))
 
-    def degrees() -> DataFrame:
+    def degrees(links: DataFrame) -> DataFrame:
         return links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
 
-    links = verified(pairs)
-    labels = connected(links)
-    followers = buckets.join(leaders, "bucket").where(~F.array_contains("leaders", F.col("key"))).select("bucket", "key")
+    direct = verified(pairs)
+    labels = connected(direct)
+    followers = shared.where(~F.array_contains("leaders", F.col("key"))).select("bucket", "key")
     crowd = saved(unsettled(followers, labels))
     # The member with most links is mostly the text that the others were copied from.
     most = F.max(F.struct(F.coalesce("n_links", F.lit(0)), F.xxhash64("key"), "key", "class")).alias("most")
-    central = saved(crowd.join(degrees(), crowd.key == F.col("first"), "left").groupBy("bucket").agg(most)
+    central = saved(crowd.join(degrees(direct), crowd.key == F.col("first"), "left").groupBy("bucket").agg(most)
                     .select("bucket", F.col("most.key").alias("leader"), F.col("most.class").alias("leader_class")))
     again = saved(crowd.join(central, "bucket").where(F.col("class") != F.col("leader_class"))
                   .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
                   .join(pairs, ["a", "b"], "left_anti"))
-    links = links.union(verified(again))
+    second = verified(again)
+    links = direct.union(second)
     labels = connected(links)
 
     followers = crowd.join(central, "bucket").where(F.col("key") != F.col("leader"))
     rest = unsettled(followers.select("bucket", "key"), labels).select("key", "class").distinct()
-    last = similar_by_rarest(saved(whole.join(rest, "key")), similarity)
-    more = verified(saved(last.join(pairs.union(again), ["a", "b"], "left_anti")))
-    if not more.isEmpty():
-        links = links.union(more)
+    mixed = saved(whole.join(rest, "key"))
+    last = similar_by_rarest(mixed, similarity)
+    third = verified(last.join(pairs.union(again), ["a", "b"], "left_anti"))
+    if not third.isEmpty():
+        links = links.union(third)
         labels = connected(links)
-    degree = degrees()
-    found = labels.select(F.col("key").alias("first"), F.col("class").alias("class_id")).join(degree, "first")
+    found = saved(labels.select(F.col("key").alias("first"), F.col("class").alias("class_id")).join(degrees(links), "first"))
+    discard(shared, pairs, whole, crowd, central, again, mixed, last, direct, second, third)
     kind = docs.schema[key].dataType
     return members.join(found, "first", "left").select(
         F.col("key").cast(kind).alias(key), F.coalesce("class_id", "first").cast(kind).alias("class_id"),

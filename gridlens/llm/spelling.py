@@ -70,11 +70,13 @@ def paths(words: DataFrame, backward: bool) -> DataFrame:
 def walked(states: DataFrame, edges: DataFrame, follows: Column) -> DataFrame:
     """States after one edge; ``found`` is true where the walk ended in a word.
 
-    An edge with one word below it either completes the walk or ends it.
+    An edge with one word below it either completes the walk or ends it. Its
+    letters are told by a hash; a word made up by a collision is no known word
+    and drops out when the counts are joined.
     """
     s, e = states.alias("s"), edges.alias("e")
     met = s.join(e, (F.col("s.size") == F.col("e.size")) & (F.col("s.node") == F.col("e.node")) & follows)
-    return (met.where((F.col("words") > 1) | (F.col("s.rest") == F.col("below")))
+    return (met.where((F.col("words") > 1) | (F.xxhash64("s.rest") == F.col("below")))
             .select("s.word", "s.size", F.concat("s.node", "e.letter").alias("node"), "s.rest", (F.col("words") == 1).alias("found")))
 
 
@@ -82,7 +84,7 @@ def near_words(words: DataFrame, backward: bool) -> DataFrame:
     """Pairs (a, b) of ``words`` whose edit lies in the second half of ``a`` (as
     walked): b has a smaller letter there, or lacks one."""
     rows = saved(paths(words, backward))
-    edges = saved(rows.groupBy("size", "node", "letter").agg(F.count("*").alias("words"), F.min("rest").alias("below")))
+    edges = saved(rows.groupBy("size", "node", "letter").agg(F.count("*").alias("words"), F.bit_xor(F.xxhash64("rest")).alias("below")))
     letters = rows.where(F.col("letter") != END)
     replaced = walked(letters, edges.where(F.col("letter") != END), F.col("e.letter") < F.col("s.letter"))
     # Of equal letters in a row only the last is deleted: the result is the same.

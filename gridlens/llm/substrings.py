@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import discard, map_text, saved
+from gridlens.llm.batches import discard, map_text, saved, slices
 from gridlens.llm.hashing import prefix_sums, range_hashes, word_hashes
 from gridlens.llm.recompression import name_sequences
 
@@ -105,7 +105,7 @@ def repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: st
            .where(F.col("key") == F.col("last")).groupBy("key").agg(F.collect_list("place").alias("places")))
 
     def left_over(batches):
-        for batch in batches:
+        for batch in (part for b in batches for part in slices(b, b.column("n_words").to_numpy(), 1 << 18)):
             counts, places = batch.column("n_words").to_numpy(), batch.column("places")
             owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(places).fill_null(0).to_numpy())
             low, length = (c.to_numpy().astype(np.int64) for c in places.flatten().flatten())

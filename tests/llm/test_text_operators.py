@@ -125,6 +125,14 @@ def test_rarest_elements_find_every_similar_pair(spark):
     assert similar and similar <= found and len(found) < 40 * 39 // 2
 
 
+def test_repeated_runs_weigh_more(spark):
+    """Texts of the same runs in other numbers are alike only as far as the numbers are."""
+    first, second = prose(random.Random(3), 60), prose(random.Random(4), 60)
+    rows = [(0, f"{first} " * 9 + second), (1, f"{first} " * 8 + second), (2, f"{first} " * 2 + second)]
+    found = near_duplicates.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {0: 0, 1: 0, 2: 2}
+
+
 def test_weighted_darts_estimate_similarity():
     rng = np.random.default_rng(2)
     items = rng.integers(0, 1 << 62, 600).astype(np.uint64)
