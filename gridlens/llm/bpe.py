@@ -40,7 +40,13 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        #: All tokens' bytes one after another, and where each begins.
+        self.spelled = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.find = regex.compile(pattern).findall
         self.bytes = [ranks[bytes([b])] for b in range(256)]
         #: Every pair of tokens that forms a token: left * 2**20 + right.
@@ -128,9 +134,15 @@ class MergeReplay:
         return [packed[parts[0]] if len(parts) == 1 else b"".join(map(packed.__getitem__, parts))
                 for parts in split]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, texts: list[bytes]) -> list[bytes]:
+        """The bytes that the packed ids of each text stand for."""
+        ids = np.frombuffer(b"".join(texts), "<u4")
+        sizes = self.sizes[ids]
+        ends = np.append(0, np.cumsum(sizes))
+        at = np.repeat((self.starts[ids] - ends[:-1]).astype(np.int32), sizes) + np.arange(ends[-1], dtype=np.int32)
+        raw = self.spelled[at].tobytes()
+        edges = ends[np.cumsum([0] + [len(t) // 4 for t in texts])].tolist()
+        return [raw[a:b] for a, b in zip(edges, edges[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -168,7 +180,7 @@ def _encoded(docs: DataFrame, ranks_file: str, key: str, text: str, outputs: dic
         codec, encode_texts = encoder(name)
         for batch in batches:
             ids = encode_texts([t or "" for t in batch.column(text).to_pylist()])
-            decoded = list(map(codec.decode, ids))
+            decoded = codec.decode(ids)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key), pa.array([len(i) // 4 for i in ids], pa.int64())]
                 + [pa.array(list(map(make, ids, decoded)), kind) for _, kind, make in outputs.values()],

@@ -19,12 +19,12 @@ CUT = re.compile(r" (?=\S)")
 class SegmentEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
-    ``encode`` turns a list of segments into their ids; ``limit`` bounds how
-    many segments are remembered.
+    ``encode`` turns a list of segments into their ids. Once ``limit`` segments
+    are remembered they become the old ones, of which those met again are kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 150_000):
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 250_000):
+        self.encode, self.limit, self.known, self.old = encode, limit, {}, {}
 
     def split(self, text: str) -> list[str]:
         parts = CUT.split(text) if IRREGULAR.search(text) else text.split(" ")
@@ -32,10 +32,12 @@ class SegmentEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         segments = [self.split(t) for t in texts]
-        new = list({s for parts in segments for s in parts} - self.known.keys())
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = list({s for parts in segments for s in parts})
+        if len(self.known) > self.limit:
+            self.known, self.old = {}, self.known
+        new = {s for parts in segments for s in parts} - self.known.keys()
+        kept = new & self.old.keys()
+        self.known.update((s, self.old[s]) for s in kept)
+        new = list(new - kept)
         self.known.update(zip(new, self.encode(new)))
         get = self.known.__getitem__
         return [b"".join(map(get, parts)) for parts in segments]
