@@ -366,6 +366,20 @@ def dart_fundamentals_regression(spark: SparkSession, base: str) -> DataFrame:
                                            load_actuals(spark, base), outage_totals(spark, base))
 
 
+def daily_forward_marks(spark: SparkSession, base: str, max_age: int = 5) -> DataFrame:
+    t = _t(spark, base)
+    return fw.daily_forward_marks(t.forward_prices, t.forwards, max_age)
+
+
+def power_gas_hedge_ratio(spark: SparkSession, base: str, window_days: int = 60) -> DataFrame:
+    return fw.power_gas_hedge_ratio(north_power_forwards(spark, base), gas_forward_curve(spark, base), window_days)
+
+
+def price_spike_outages(spark: SparkSession, base: str, limit: float = 1000.0) -> DataFrame:
+    t = _t(spark, base)
+    return pr.price_spike_outages(t.price_obs, t.price_curves, fd.outage_totals(t.outages), limit)
+
+
 def forward_premium_by_lead(spark: SparkSession, base: str) -> DataFrame:
     return st.forward_premium_by_lead(north_power_forwards(spark, base), on_peak_daily_dart(spark, base))
 
@@ -412,13 +426,39 @@ def forecast_obs_ingest(spark: SparkSession, base: str, out_dir: str | None = No
 
 
 def forward_settlement_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the settlements under ``base`` into the settlement table at
+    """Merge the settlement files under ``base`` into the settlement table at
     ``out_dir`` (None: a new one) and return the whole table."""
     t = _t(spark, base)
-    return ingest.upsert_settlements(spark, t.forward_prices, t.forwards,
+    return ingest.upsert_settlements(spark, t.table("settlement_files"), t.forwards,
                                      out_dir or run_folder(spark, "settlements"))
 
 
+def storage_workbook_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Load the storage reports from their spreadsheet files; returns the usable files' reports."""
+    return ingest.ingest_storage_workbooks(_t(spark, base).table("storage_workbooks"),
+                                           f"{run_folder(spark, 'storage_workbooks')}/reports")[0]
+
+
+def gas_curve_export(spark: SparkSession, base: str, files: int = 16) -> DataFrame:
+    """Export the gas curve as ``files`` files that are sorted overall."""
+    keys = ["curve_source", "market", "product", "hub", "commodity", "strip", "contract", "lbl"]
+    return ingest.export_sorted(gas_forward_curve(spark, base), f"{run_folder(spark, 'gas_curve')}/export", keys, files)
+
+
+def load_forecast_error_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """As ``rt_hub_price_stream``, for the hourly load forecast error."""
+    out = out_dir or run_folder(spark, "load_forecast_error")
+    hourly.start_load_forecast_error(hourly.forecast_obs_stream(spark, base, "forecast_obs.parquet"), out).awaitTermination()
+    return hourly.read_load_forecast_error(spark, out)
+
+
+def price_limits_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch each month's prices once, keep the sketches as a table and derive all limits from it."""
+    obs, path = _t(spark, base).price_obs, f"{run_folder(spark, 'price_sketches')}/months"
+    pr.month_sketches(obs).write.mode("errorifexists").parquet(path)
+    return pr.price_limits_by_hour(obs, spark.read.parquet(path))
+
+
 def relational_price_extract(spark: SparkSession, base: str, start: str | None = None,
                              end: str | None = None) -> DataFrame:
     """RT hub observations from ``start`` up to ``end`` (None: unbounded)."""

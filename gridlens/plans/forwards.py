@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import calendar as cal
 from gridlens.functions import codes
+from gridlens.sources.tables import nan_to_null
 
 FORWARD_COLUMNS = ["curve_id", "trade_date", "strip", "expiration_date", "settlement_price",
                    "hub", "commodity", "contract", "contract_type", "exchange", "product"]
@@ -233,3 +234,45 @@ def forward_curve_daily_change(forward_prices: DataFrame, forwards: DataFrame,
     contract = forwards.select("curve_id", "contract_id").join(names, "contract_id", "left")
     return changes.join(contract.select("curve_id", "contract"), "curve_id", "left").select(
         "curve_id", "contract", "trade_date", "price", "prev_trade_date", "change")
+
+
+def daily_forward_marks(forward_prices: DataFrame, forwards: DataFrame, max_age: int = 5) -> DataFrame:
+    """Every curve's value on every calendar day: its last settlement, at most
+    ``max_age`` days old.
+
+    A quote is the mean price of a curve and trade date, nulls and NaN left
+    out. It is carried on to the day before the next quote and not beyond the
+    curve's expiry; a curve missing from the master has none.
+    """
+    quotes = (forward_prices.withColumn("mark", nan_to_null("settlement_price")).where(F.col("mark").isNotNull())
+              .groupBy("curve_id", F.col("trade_date").alias("quote_date")).agg(F.avg("mark").alias("mark")))
+    following = F.lead("quote_date").over(Window.partitionBy("curve_id").orderBy("quote_date"))
+    last = F.least(F.date_add("quote_date", max_age), F.date_sub(following, 1), F.col("expiration_date"))
+    return (quotes.join(forwards.select("curve_id", "expiration_date"), "curve_id", "left")
+            .withColumn("last", last).where(F.col("last") >= F.col("quote_date"))
+            .select("curve_id", F.explode(F.sequence("quote_date", "last")).alias("date"), "mark", "quote_date")
+            .withColumn("age_days", F.date_diff("date", "quote_date")))
+
+
+def power_gas_hedge_ratio(power: DataFrame, gas: DataFrame, window_days: int = 60,
+                          contracts: Sequence[str] = ("FSP", "TPO", "XPC", "XPD")) -> DataFrame:
+    """How monthly power forwards moved with gas for the same delivery month.
+
+    Per contract, strip and trade date with both prices: slope and correlation
+    of power on gas over the ``window_days`` calendar days up to that date,
+    and the number of days in them that have both prices.
+    """
+    def prices(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        known = rows.withColumn(name, nan_to_null("settlement_price")).where(F.col(name).isNotNull())
+        return known.groupBy(*keys).agg(F.avg(name).alias(name))
+
+    both = (prices(power.where(F.col("contract").isin(*contracts)), ["contract", "strip", "trade_date"], "power")
+            .join(prices(gas, ["strip", "trade_date"], "gas"), ["strip", "trade_date"]))
+    window = (Window.partitionBy("contract", "strip").orderBy(F.unix_date("trade_date"))
+              .rangeBetween(1 - window_days, Window.currentRow))
+    varies = lambda c: F.min(c).over(window) < F.max(c).over(window)
+    together, spread = F.covar_pop("power", "gas").over(window), lambda c: F.stddev_pop(c).over(window)
+    return both.select(
+        "contract", "strip", "trade_date", F.count("*").over(window).alias("n"),
+        F.when(varies("gas"), F.try_divide(together, F.var_pop("gas").over(window))).alias("slope"),
+        F.when(varies("gas") & varies("power"), F.try_divide(together, spread("gas") * spread("power"))).alias("correlation"))

@@ -55,27 +55,22 @@ def load_forecasts(forecast_obs: DataFrame,
     return wide_by_label(forecast_obs, labels)
 
 
-def load_forecast_error(forecast_obs: DataFrame,
-                        actual_labels: Mapping[int, str] = codes.LOAD_ACTUAL_LABELS,
-                        forecast_labels: Mapping[int, str] = codes.LOAD_FORECAST_LABELS,
-                        pairs=codes.LOAD_ERROR_PAIRS) -> DataFrame:
-    """Hourly actual, forecast and actual-minus-forecast load per zone, for
-    hours present in both the actual and the forecast tables.
+def labelled_loads(forecast_obs: DataFrame,
+                   actual_labels: Mapping[int, str] = codes.LOAD_ACTUAL_LABELS,
+                   forecast_labels: Mapping[int, str] = codes.LOAD_FORECAST_LABELS) -> DataFrame:
+    """Clean load observations; labels begin with ``a_`` for actual load and ``f_`` for forecasts."""
+    labels = {k: f"a_{v}" for k, v in actual_labels.items()} | {k: f"f_{v}" for k, v in forecast_labels.items()}
+    return _labelled(forecast_obs, labels).select("start_time", "label", "value")
 
-    Equal to joining the two wide tables on start time, computed with one
-    scan and one aggregate: the actual and forecast labels are tagged
-    apart and the hour is kept only if both sides have a value.
-    """
-    actual = {k: f"a_{v}" for k, v in actual_labels.items()}
-    forecast = {k: f"f_{v}" for k, v in forecast_labels.items()}
-    rows = clean_forecasts(forecast_obs, list(actual) + list(forecast)).withColumn(
-        "label", F.coalesce(ts.recode("fcid", actual), ts.recode("fcid", forecast)))
+
+def load_error_by_hour(loads: DataFrame, pairs=codes.LOAD_ERROR_PAIRS) -> DataFrame:
+    """Mean actual load, forecast and their difference per hour that has both, from ``labelled_loads``."""
     needed = [f"a_{a}" for _, a, _ in pairs] + [f"f_{f}" for _, _, f in pairs]
-    wide = rows.groupBy("start_time").agg(
+    wide = loads.groupBy("start_time").agg(
         *[F.avg(F.when(F.col("label") == c, F.col("value"))).alias(c)
           for c in dict.fromkeys(needed)],
-        F.max(F.col("fcid").isin(list(actual))).alias("has_actual"),
-        F.max(F.col("fcid").isin(list(forecast))).alias("has_forecast"))
+        F.max(F.col("label").startswith("a_")).alias("has_actual"),
+        F.max(F.col("label").startswith("f_")).alias("has_forecast"))
     out = [F.col("start_time")]
     for zone, a, f in pairs:
         out += [F.col(f"a_{a}").alias(f"{zone}_actual"), F.col(f"f_{f}").alias(f"{zone}_forc"),
@@ -83,6 +78,17 @@ def load_forecast_error(forecast_obs: DataFrame,
     return wide.where(F.col("has_actual") & F.col("has_forecast")).select(*out)
 
 
+def load_forecast_error(forecast_obs: DataFrame) -> DataFrame:
+    """Hourly actual, forecast and actual-minus-forecast load per zone, for
+    hours present in both the actual and the forecast tables.
+
+    Equal to joining the two wide tables on start time, computed with one
+    scan and one aggregate: the actual and forecast labels are tagged
+    apart and the hour is kept only if both sides have a value.
+    """
+    return load_error_by_hour(labelled_loads(forecast_obs))
+
+
 def load_error_from_wide(actuals: DataFrame, forecasts: DataFrame,
                          pairs=codes.LOAD_ERROR_PAIRS) -> DataFrame:
     """The forecast error from already built wide actual and forecast tables:

@@ -3,7 +3,7 @@ seasonal norms, distribution summaries and profile clusters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import calendar as cal
@@ -185,3 +185,70 @@ def price_curve_completeness(price_obs: DataFrame, price_curves: DataFrame,
                .withColumn("expected", to_slot - from_slot + 1).withColumn("present", F.coalesce("present", F.lit(0).cast("long"))))
     return counted.select("pcid", "month_end", "expected", "present", (F.col("expected") - F.col("present")).alias("missing"),
                           F.coalesce("revised", F.lit(0).cast("long")).alias("revised"))
+
+
+def price_spike_outages(price_obs: DataFrame, price_curves: DataFrame, totals: DataFrame, limit: float = 1000.0) -> DataFrame:
+    """Every real-time price spike with the generation outages during it.
+
+    A spike is a longest run of a point's successive 15-minute prices of at
+    least ``limit``, each at most 15 minutes after the one before. Outage hours
+    (``outage_totals`` with a known total) that overlap it are found by the
+    clock hours it touches.
+    """
+    market, interval = codes.REAL_TIME
+    step = F.expr(f"INTERVAL '{interval}' MINUTE")
+    curves = price_curves.where((F.col("market_type") == market) & (F.col("interval_minutes") == interval))
+    prices = (clean_prices(price_obs).join(curves.select("pcid", "settlement_point"), "pcid")
+              .groupBy("settlement_point", "start_time").agg(F.avg("value").alias("price")))
+    series = Window.partitionBy("settlement_point").orderBy("start_time")
+    high, before = F.col("price") >= limit, F.lag(F.struct("start_time", "price")).over(series)
+    goes_on = (F.col("before.price") >= limit) & (F.col("start_time") <= F.col("before.start_time") + step)
+    spikes = (prices.withColumn("before", before).where(high)
+              .withColumn("number", F.sum(F.when(goes_on, 0).otherwise(1)).over(series))
+              .groupBy("settlement_point", "number").agg(
+                  F.min("start_time").alias("spike_start"), (F.max("start_time") + step).alias("spike_end"), F.max("price").alias("peak_price")))
+    hours = F.sequence(cal.hour_start("spike_start"), F.col("spike_end") - F.expr("INTERVAL '1' SECOND"), F.expr("INTERVAL '1' HOUR"))
+    capacity = totals.groupBy(F.col("start_time").alias("hour")).agg(F.avg("tot_resource_cap_out").alias("capacity"))
+    return (spikes.withColumn("hour", F.explode(hours)).join(capacity, "hour", "left")
+            .groupBy("settlement_point", "spike_start", "spike_end", "peak_price").agg(
+                F.count("capacity").alias("outage_hours"), F.avg("capacity").alias("mean_outage"), F.max("capacity").alias("max_outage")))
+
+
+#: Size of a quantile sketch: ranks are right to about a thousandth, and exactly for fewer values.
+SKETCH = 4096
+
+
+def month_sketches(price_obs: DataFrame) -> DataFrame:
+    """Values per curve, calendar month and hour of day: their number and a quantile sketch.
+
+    Sketches of any months can be merged, so they can be kept as a table.
+    """
+    return (clean_prices(price_obs).groupBy("pcid", _month("start_time").alias("month"), F.hour("start_time").alias("hour_of_day"))
+            .agg(F.count("*").alias("month_n"), F.kll_sketch_agg_double("value", SKETCH).alias("sketch")))
+
+
+def _month(time: str) -> Column:
+    """Calendar months since the year 0."""
+    return F.year(time) * 12 + F.month(time) - 1
+
+
+def price_limits_by_hour(price_obs: DataFrame, sketches: DataFrame, months: int = 12,
+                         share: float = 0.01) -> DataFrame:
+    """Plausible price range of every curve and hour of day, and the prices that break it.
+
+    ``low`` and ``high`` leave out the ``share`` of lowest and highest values of
+    the ``months`` before, merged from ``month_sketches``; ``outliers`` counts the month's values outside them.
+    """
+    past = (Window.partitionBy("pcid", "hour_of_day").orderBy("month").rangeBetween(-months, -1))
+    limits = (sketches.withColumn("past", F.kll_merge_agg_double("sketch", SKETCH).over(past)).withColumn("n", F.sum("month_n").over(past))
+              .where(F.col("n") > 0)
+              .select("pcid", "month", "hour_of_day", "n", "month_n",
+                      F.kll_sketch_get_quantile_double("past", F.lit(share)).alias("low"),
+                      F.kll_sketch_get_quantile_double("past", F.lit(1 - share)).alias("high")))
+    values = clean_prices(price_obs).select("pcid", _month("start_time").alias("month"), F.hour("start_time").alias("hour_of_day"), "value")
+    outside = (F.col("value") < F.col("low")) | (F.col("value") > F.col("high"))
+    month_end = F.last_day(F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)))
+    # Merged sketches aren't the same each time, so the limits are used once only.
+    return (values.join(limits, ["pcid", "month", "hour_of_day"])
+            .groupBy("pcid", month_end.alias("month_end"), "hour_of_day", "n", "month_n", "low", "high")
+            .agg(F.count_if(outside).alias("outliers")))

@@ -8,14 +8,15 @@ replaces exactly those dates, and a stopped job leaves the table as it was.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.sources.tables import SCHEMAS, nan_to_null
 from gridlens.sources.versioned import VersionedTable
+from gridlens.sources.workbooks import decoded_workbooks
 
 CURATED_PRICE_SCHEMA = T.StructType([
     T.StructField("pcid", T.LongType()), T.StructField("start_time", T.TimestampNTZType()),
@@ -33,7 +34,7 @@ STORAGE_SCHEMA = T.StructType([T.StructField("date", T.DateType()),
 
 SETTLEMENT_TABLE_SCHEMA = T.StructType([
     T.StructField("curve_id", T.LongType()), T.StructField("settlement_price", T.DoubleType()),
-    T.StructField("revisions", T.LongType()), T.StructField("strip", T.DateType()),
+    T.StructField("file_no", T.LongType()), T.StructField("line_no", T.LongType()), T.StructField("strip", T.DateType()),
     T.StructField("expiration_date", T.DateType()), T.StructField("trade_date", T.DateType()),
     T.StructField("trade_month", T.DateType())])
 
@@ -107,6 +108,43 @@ def ingest_storage_reports(spark: SparkSession, reports: DataFrame, out_path: st
     return spark.read.schema(STORAGE_SCHEMA).parquet(out_path)
 
 
+def ingest_storage_workbooks(files: DataFrame, out_path: str, keep: Sequence[str] = ("file_no",)) -> tuple[DataFrame, DataFrame]:
+    """Write the reports of spreadsheet files (``content``) to the new folder ``out_path``.
+
+    Repeated, revised and redelivered reports are all kept. Returns the
+    table's reports (columns ``keep``, date, inventory) and the files set aside
+    (``keep``, reason), which are written with them in one pass.
+    """
+    decoded = decoded_workbooks(files, keep)
+    decoded.write.mode("errorifexists").parquet(out_path)
+    written = files.sparkSession.read.schema(decoded.schema).parquet(out_path)
+    return (written.where(F.col("reason").isNull()).drop("reason"),
+            written.where(F.col("reason").isNotNull()).select(*keep, "reason"))
+
+
+def export_sorted(df: DataFrame, path: str, keys: Sequence[str], files: int) -> DataFrame:
+    """Write rows to ``files`` Parquet files that are sorted overall by ``keys``.
+
+    Files read in the order of their names ascend by the keys, nulls first and
+    text by code point; ``position`` counts the rows from 1. The other columns
+    break ties, so that rows of one very common key are spread over several
+    files. ``path`` is a new folder; ``<path>-ranges`` keeps the rows as first dealt out.
+    """
+    spark = df.sparkSession
+    order = [*keys, *(c for c in df.columns if c not in keys)]
+    (df.repartitionByRange(files, *order).withColumn("range", F.spark_partition_id())
+     .write.mode("errorifexists").parquet(f"{path}-ranges"))
+    dealt = spark.read.parquet(f"{path}-ranges")
+    before = F.coalesce(F.sum("rows").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = dealt.groupBy("range").agg(F.count("*").alias("rows")).select("range", before.alias("start"))  # one row per file
+    place = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    numbered = (dealt.withColumn("place", place).join(F.broadcast(starts), "range")
+                .select((F.col("start") + F.col("place")).alias("position"), *df.columns))
+    (numbered.repartitionByRange(files, "position").sortWithinPartitions("position")
+     .write.mode("errorifexists").parquet(path))
+    return spark.read.schema(numbered.schema).parquet(path)
+
+
 def export_rows(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
     """Save rows for review as CSV (with header) or Parquet part files in a
     new folder ``path`` (an existing one is never replaced) and return them
@@ -119,26 +157,28 @@ def export_rows(df: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
-def upsert_settlements(spark: SparkSession, batch: DataFrame, forwards: DataFrame,
+def upsert_settlements(spark: SparkSession, lines: DataFrame, forwards: DataFrame,
                        table_path: str) -> DataFrame:
-    """Merge a batch of daily settlement rows into the settlement table.
+    """Merge lines of daily settlement files into the settlement table.
 
     The table holds one row per curve and trade date, partitioned by trade
-    month; it is made if there is none. Within the batch, repeated rows and
-    revisions of one key are averaged (``revisions`` counts the rows seen). A
-    batch key replaces the table's row, but a key without a price in the batch
-    keeps the known one. Other rows stay, and untouched months aren't
-    rewritten. Curve attributes come from the curve master.
+    month; it is made if there is none. Of all lines with a price for a key the
+    last counts: the one with the highest ``file_no``, and in it the highest
+    ``line_no``. The table keeps that place, so files may come in any order and
+    any number of times. Lines without a price (null or NaN) change nothing.
+    Other rows stay, and untouched months aren't rewritten. Curve attributes
+    come from the curve master.
     """
     table = VersionedTable(spark, table_path, SETTLEMENT_TABLE_SCHEMA, "trade_month")
-    incoming = (batch.groupBy("curve_id", "trade_date")
-                .agg(F.avg("settlement_price").alias("settlement_price"),
-                     F.count(F.lit(1)).alias("revisions"))
-                .join(forwards.select("curve_id", "strip", "expiration_date"), "curve_id", "left")
-                .withColumn("trade_month", F.trunc("trade_date", "month")))
-    known = table.read().where(F.col("settlement_price").isNotNull()).select(
-        "curve_id", "trade_date", F.col("settlement_price").alias("known_price"))
-    table.merge(incoming.join(known, ["curve_id", "trade_date"], "left").withColumn(
-        "settlement_price", F.coalesce("settlement_price", "known_price")), ["curve_id", "trade_date"])
+    last = F.max(F.struct("file_no", "line_no", "settlement_price")).alias("last")
+    incoming = (lines.withColumn("settlement_price", nan_to_null("settlement_price"))
+                .where(F.col("settlement_price").isNotNull())
+                .groupBy("curve_id", "trade_date").agg(last).select("curve_id", "trade_date", "last.*"))
+    known = table.read().select("curve_id", "trade_date", F.struct("file_no", "line_no").alias("known"))
+    newer = (incoming.join(known, ["curve_id", "trade_date"], "left")
+             .where(F.col("known").isNull() | (F.struct("file_no", "line_no") > F.col("known")))
+             .join(forwards.select("curve_id", "strip", "expiration_date"), "curve_id", "left")
+             .withColumn("trade_month", F.trunc("trade_date", "month")))
+    table.merge(newer, ["curve_id", "trade_date"])
     return table.read().select(
-        "curve_id", "trade_date", "settlement_price", "revisions", "strip", "expiration_date")
+        "curve_id", "trade_date", "settlement_price", "file_no", "line_no", "strip", "expiration_date")

@@ -35,6 +35,9 @@ SCHEMAS: dict[str, T.StructType] = {
                         ("contract_type_id", _L), ("exchange_id", _L), ("product_id", _L)),
     "forward_prices": _schema(("curve_id", _L), ("trade_date", _DATE),
                               ("settlement_price", _D)),
+    "settlement_files": _schema(("file_no", _L), ("line_no", _L), ("curve_id", _L),
+                                ("trade_date", _DATE), ("settlement_price", _D)),
+    "storage_workbooks": _schema(("file_no", _L), ("file_name", _S), ("content", T.BinaryType())),
     "forward_codes": _schema(("code_id", _L), ("kind", _S), ("name", _S)),
     "imports": _schema(("commodity", _S), ("contract", _S), ("exchange", _S)),
     "outages": _schema(("date", _DATE), ("hour_ending", _I),

@@ -8,7 +8,7 @@ import pandas as pd
 
 TABLES = ["price_curves", "price_obs", "forecast_curves", "forecast_obs", "forwards",
           "forward_prices", "forward_codes", "imports", "outages", "gas_storage",
-          "settlement_feed", "renewable_feed"]
+          "settlement_feed", "renewable_feed", "settlement_files"]
 
 
 def duckdb_result(base: str, sql: str) -> pd.DataFrame:

@@ -149,38 +149,23 @@ def test_first_ingest_without_bad_rows(spark, scratch):
     assert [r.value for r in curated.collect()] == [None] and quarantine.count() == 0
 
 
-def test_settlement_upsert_merges_and_keeps_known_prices(spark, scratch):
-    fwd = spark.createDataFrame([(1, dt.date(2023, 2, 1), dt.date(2023, 1, 30), 1, 1, 1, 1, 1, 1)],
-                                SCHEMAS["forwards"])
-    batch1 = spark.createDataFrame([(1, dt.date(2023, 1, 3), 10.0), (1, dt.date(2023, 1, 4), 11.0),
-                                    (2, dt.date(2023, 1, 4), 5.0), (1, dt.date(2023, 1, 4), 13.0)],
-                                   SCHEMAS["forward_prices"])
-    ingest.upsert_settlements(spark, batch1, fwd, scratch)
-    batch2 = spark.createDataFrame([(1, dt.date(2023, 1, 4), 20.0), (1, dt.date(2023, 2, 1), 30.0),
-                                    (1, dt.date(2023, 1, 3), None)], SCHEMAS["forward_prices"])
-    out = ingest.upsert_settlements(spark, batch2, fwd, scratch)
-    got = sorted((r.curve_id, r.trade_date, r.settlement_price, r.strip) for r in out.collect())
-    assert got == [(1, dt.date(2023, 1, 3), 10.0, dt.date(2023, 2, 1)),
-                   (1, dt.date(2023, 1, 4), 20.0, dt.date(2023, 2, 1)),
-                   (1, dt.date(2023, 2, 1), 30.0, dt.date(2023, 2, 1)),
-                   (2, dt.date(2023, 1, 4), 5.0, None)]
-
-
 @pytest.mark.parametrize("stop", ["before", "after"])
-@pytest.mark.parametrize("kind", ["rt", "hub"])
+@pytest.mark.parametrize("kind", ["rt", "hub", "load"])
 def test_stream_stopped_in_a_batch_loses_nothing(spark, data_dir, scratch, monkeypatch, kind, stop):
     """The second of two files stops once, next to the step that makes it current."""
     from gridlens.plans.sql import load_sql
     from gridlens.sources.versioned import VersionedTable
 
     base, source, out = str(data_dir / "sf0.001"), f"{scratch}/source", f"{scratch}/out"
-    name = "price_obs" if kind == "rt" else "settlement_feed"
+    name = {"rt": "price_obs", "hub": "settlement_feed", "load": "forecast_obs"}[kind]
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{base}/{name}.parquet").withColumn("part", F.rand(3) < 0.5)
     curves = spark.read.schema(SCHEMAS["price_curves"]).parquet(f"{base}/price_curves.parquet")
 
     def run():
         if kind == "rt":
             query = hourly.start_rt_hub_prices(hourly.price_obs_stream(spark, source), curves, out)
+        elif kind == "load":
+            query = hourly.start_load_forecast_error(hourly.forecast_obs_stream(spark, source), out)
         else:
             query = hourly.start_hub_settlements(hourly.settlement_feed_stream(spark, source), out)
         query.awaitTermination()
@@ -201,8 +186,9 @@ def test_stream_stopped_in_a_batch_loses_nothing(spark, data_dir, scratch, monke
         run()
     monkeypatch.setattr(VersionedTable, "switch", switch)
     run()
-    read, sql = ((hourly.read_rt_hub_prices, "rt_hub_price_stream") if kind == "rt"
-                 else (hourly.read_hub_settlements, "hub_settlement_stream"))
+    read, sql = {"rt": (hourly.read_rt_hub_prices, "rt_hub_price_stream"),
+                 "hub": (hourly.read_hub_settlements, "hub_settlement_stream"),
+                 "load": (hourly.read_load_forecast_error, "load_forecast_error_stream")}[kind]
     difference = compare_frames(read(spark, out).toPandas(), duckdb_result(base, load_sql(sql)))
     assert difference is None, difference
 
