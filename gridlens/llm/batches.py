@@ -57,7 +57,7 @@ def saved(df: DataFrame) -> DataFrame:
     folder, before = run_folder(spark, "steps"), spark.conf.get(CLEAN_UP)
     spark.conf.set(CLEAN_UP, "true")
     try:
-        df.write.parquet(folder)
+        df.write.option("compression", "zstd").parquet(folder)
     finally:
         spark.conf.set(CLEAN_UP, before)
     table = spark.read.schema(df.schema).parquet(folder)

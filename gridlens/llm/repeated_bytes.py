@@ -152,14 +152,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
                 [pa.array(range_hashes(sums, at, at + length).view(np.int64)), pa.array(batch.column("key").to_numpy()[owner]),
                  pa.array(place), pa.array(np.repeat(whole, sizes) == 1)], names=["string", "key", "low", "whole"])
 
-    each = map_text(candidates.select("key", "text").join(spots, "key"), ["key", "text", "cells"],
-                    "string long, key long, low long, whole boolean", strings)
+    each = saved(map_text(candidates.select("key", "text").join(spots, "key"), ["key", "text", "cells"],
+                          "string long, key long, low long, whole boolean", strings))
+    discard(single)
     again = each.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     parts = each.where("not whole").join(again, "string").select("key", "low", F.col("low").alias("high"))
     copies = found.join(distinct.where("n > 1").select("cell", "name"), ["cell", "name"]).select("key", "low", "high")
-    spans = saved(parts.union(copies).groupBy("key").agg(
-        F.flatten(F.collect_list(F.array("low", F.col("high") + length))).alias("spans")))
-    discard(found, single)
+    repeated = saved(parts.union(copies))
+    discard(found, each)
+    spans = saved(repeated.groupBy("key").agg(F.flatten(F.collect_list(F.array("low", F.col("high") + length))).alias("spans")))
+    discard(repeated)
     return documents, candidates.select("key", "text").join(spans, "key")
 
 
