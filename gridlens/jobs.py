@@ -393,6 +393,10 @@ def north_price_forecast(spark: SparkSession, base: str) -> DataFrame:
                                         temperature_forecast(spark, base), renewable_forecast(spark, base))
 
 
+def load_forecast_correction(spark: SparkSession, base: str) -> DataFrame:
+    return outlook.load_forecast_correction(_t(spark, base).forecast_obs)
+
+
 # Loads, exports and maintained tables ------------------------------------------
 
 def negative_basis_days(spark: SparkSession, base: str) -> DataFrame:

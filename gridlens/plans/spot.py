@@ -79,11 +79,25 @@ def real_time_hub_prices(price_obs: DataFrame, price_curves: DataFrame,
     The grid spans the hours holding the first and last value of any hub-like
     point, not only the main hubs; hours without a hub's value are null.
     """
+    return ts.fill_gaps(real_time_hub_hours(price_obs, price_curves, hubs, pattern), [], "start_time", "hour")
+
+
+def real_time_hub_hours(price_obs: DataFrame, price_curves: DataFrame,
+                        hubs: Mapping[str, str] = codes.HUBS,
+                        pattern: str = codes.HUB_PATTERN) -> DataFrame:
+    """The rows of ``real_time_hub_prices`` for hours with any hub-like value."""
     step1 = _rt_interval_means(price_obs, price_curves,
                                _market(*codes.REAL_TIME) & F.col("settlement_point").like(pattern))
-    hourly = step1.groupBy(cal.hour_start("start_time").alias("start_time")).agg(
+    return step1.groupBy(cal.hour_start("start_time").alias("start_time")).agg(
         *_hub_columns(F.col("value"), F.col("settlement_point"), hubs, "rt"))
-    return ts.fill_gaps(hourly, [], "start_time", "hour")
+
+
+def hub_observations(price_obs: DataFrame, price_curves: DataFrame,
+                     pattern: str = codes.HUB_PATTERN) -> DataFrame:
+    """Start time and market (``is_rt``) of every clean DA and RT observation of hub-like points."""
+    return curve_prices(price_obs, price_curves,
+                        F.col("settlement_point").like(pattern) & (_market(*codes.DAY_AHEAD) | _market(*codes.REAL_TIME)),
+                        ((F.col("market_type") == codes.REAL_TIME[0]).alias("is_rt"),)).select("start_time", "is_rt")
 
 
 def dart_spread(price_obs: DataFrame, price_curves: DataFrame,
