@@ -2,7 +2,8 @@
 
 Each takes a session, documents and the folder of tables. All but
 ``encode_documents`` return the columns they were given. Keys (``doc_id``)
-are integers and never null.
+are integers and never null. The quality rules reject null and empty texts, so
+these end with the first stage. An empty table stays one through all stages.
 """
 
 from __future__ import annotations

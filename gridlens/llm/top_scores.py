@@ -1,11 +1,12 @@
-"""Exact highest inner products by reading sorted lists only.
+"""Exact highest inner products from bounds over sorted lists.
 
 Vectors are dealt into shards, queries into blocks, and each pair of them is
 one group of work. In a shard every component has a list sorted by value. A
-query reads its lists from their best ends at equal depth and never looks a
-vector up: what was read gives each vector a lower and an upper bound. It
-stops once no vector outside a small set can still be among the best; the
-scores of that set are then summed in full.
+query counts as known what the best ends of its lists hold, to equal depth;
+that gives each vector a lower and an upper bound. It stops once no vector
+outside a small set can still be among the best; the scores of that set are
+then summed in full. The bounds of a depth are computed for a whole block of
+queries at once, as products of the shard's matrix with unknown entries masked.
 
 Components become floor(scale * x). Vectors that are null or hold a null or
 non-finite component take no part; a shorter vector counts as filled up with
