@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -372,3 +373,14 @@ def test_relational_extract_bounds_are_half_open(spark):
                                    SCHEMAS["price_curves"])
     out = extract_rt_hub_prices(obs, curves, "2023-01-01 00:00:00", "2023-01-01 01:00:00")
     assert [(r.pcid, r.value) for r in out.collect()] == [(2, 1.0)]
+
+
+@pytest.mark.parametrize("grid", ["hourly_price_grid"])
+def test_grids_of_sparse_curves_take_little_room(spark, scratch, grid):
+    """Curves with two prices a year apart: most hours are filled in, and cost next to nothing in a file."""
+    obs = spark.createDataFrame([(c, TS(2022 + y, 3, 1 + c % 9, c % 24), float(c + y)) for c in range(80) for y in (0, 1)], SCHEMAS["price_obs"])
+    getattr(pr, grid)(obs).write.parquet(f"{scratch}/grid")
+    rows = spark.read.parquet(f"{scratch}/grid")
+    assert rows.count() == 80 * (365 * 24 + 1)
+    assert rows.groupBy("pcid", "hour_start").count().where("count > 1").isEmpty()
+    assert sum(p.stat().st_size for p in Path(f"{scratch}/grid").glob("*.parquet")) < rows.count()
