@@ -375,7 +375,7 @@ def test_relational_extract_bounds_are_half_open(spark):
     assert [(r.pcid, r.value) for r in out.collect()] == [(2, 1.0)]
 
 
-@pytest.mark.parametrize("grid", ["hourly_price_grid"])
+@pytest.mark.parametrize("grid", ["hourly_price_grid", "price_backfill"])
 def test_grids_of_sparse_curves_take_little_room(spark, scratch, grid):
     """Curves with two prices a year apart: most hours are filled in, and cost next to nothing in a file."""
     obs = spark.createDataFrame([(c, TS(2022 + y, 3, 1 + c % 9, c % 24), float(c + y)) for c in range(80) for y in (0, 1)], SCHEMAS["price_obs"])
