@@ -71,6 +71,21 @@ def _rt_interval_means(price_obs: DataFrame, price_curves: DataFrame, curve_filt
     return rows.groupBy(*keys).agg(F.avg("value").alias("value"))
 
 
+def point_day_means(price_obs: DataFrame, price_curves: DataFrame, curve_filter: Column,
+                    extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Mean price of every point and exact start time, with its ``date``.
+
+    For jobs over all points, whose intervals hardly repeat: the observations
+    are dealt out once, by point and date, and whatever is grouped or ordered
+    within a point and date afterwards stays where it is.
+    """
+    rows = curve_prices(price_obs, price_curves, curve_filter, extra)
+    day = F.to_date("start_time")
+    others = [c for c in rows.columns if c not in ("pcid", "settlement_point", "start_time", "value")]
+    return (rows.drop("pcid").repartition("settlement_point", day).withColumn("date", day)
+            .groupBy("settlement_point", "date", "start_time", *others).agg(F.avg("value").alias("value")))
+
+
 def real_time_hub_prices(price_obs: DataFrame, price_curves: DataFrame,
                          hubs: Mapping[str, str] = codes.HUBS,
                          pattern: str = codes.HUB_PATTERN) -> DataFrame:
@@ -171,11 +186,11 @@ def settlement_point_dart(price_obs: DataFrame, price_curves: DataFrame) -> Data
     interval means) together, so no join is needed.
     """
     is_rt = F.col("market_type") == codes.REAL_TIME[0]
-    step1 = _rt_interval_means(price_obs, price_curves,
-                               _market(*codes.DAY_AHEAD) | _market(*codes.REAL_TIME),
-                               extra=(is_rt.alias("is_rt"),))
+    step1 = point_day_means(price_obs, price_curves,
+                            _market(*codes.DAY_AHEAD) | _market(*codes.REAL_TIME),
+                            extra=(is_rt.alias("is_rt"),))
     on_hour = F.col("start_time") == cal.hour_start("start_time")
-    hourly = step1.groupBy("settlement_point",
+    hourly = step1.groupBy("settlement_point", "date",
                            cal.hour_start("start_time").alias("hour")).agg(
         F.avg(F.when(~F.col("is_rt") & on_hour, F.col("value"))).alias("da"),
         F.avg(F.when(F.col("is_rt"), F.col("value"))).alias("rt"))

@@ -384,3 +384,8 @@ def test_grids_of_sparse_curves_take_little_room(spark, scratch, grid):
     assert rows.count() == 80 * (365 * 24 + 1)
     assert rows.groupBy("pcid", "hour_start").count().where("count > 1").isEmpty()
     assert sum(p.stat().st_size for p in Path(f"{scratch}/grid").glob("*.parquet")) < rows.count()
+
+
+def test_spreads_of_all_points_deal_out_prices_once(spark, data_dir):
+    """Nearly every interval is one row, so grouping twice must not send them twice."""
+    assert _plan(jobs.settlement_point_dart(spark, str(data_dir / "sf0.001"))).count("Exchange hashpartitioning") == 1
