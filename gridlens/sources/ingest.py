@@ -54,12 +54,13 @@ def _ingest(spark: SparkSession, raw: DataFrame, curves: DataFrame, key: str,
     if dates is not None:
         dates = list(dates)
         rows = rows.where(F.col("date").isin([F.lit(d).cast("date") for d in dates]))
-    rows = rows.join(known, key, "left").withColumn("reason", _quarantine_reason([
+    table = VersionedTable(spark, out_dir, T.StructType([*schema.fields, T.StructField("reason", T.StringType())]), "date")
+    # The curves' columns come after the rows are dealt out by date, so they needn't be sent along.
+    rows = table.dealt(rows).join(F.broadcast(known), key, "left").withColumn("reason", _quarantine_reason([
         (F.col("start_time").isNull(), "null start_time"),
         (F.col("_known").isNull(), f"unknown {key}")]))
     rows = rows.withColumn("value", F.when(F.col("reason").isNull(), nan_to_null("value")).otherwise(F.col("value")))
-    table = VersionedTable(spark, out_dir, T.StructType([*schema.fields, T.StructField("reason", T.StringType())]), "date")
-    table.replace(rows, dates)
+    table.replace(rows, dates, is_dealt=True)
     written = table.read()
     return (written.where(F.col("reason").isNull()).select(*schema.names),
             written.where(F.col("reason").isNotNull()).select(*raw.columns, "reason"))

@@ -389,3 +389,16 @@ def test_grids_of_sparse_curves_take_little_room(spark, scratch, grid):
 def test_spreads_of_all_points_deal_out_prices_once(spark, data_dir):
     """Nearly every interval is one row, so grouping twice must not send them twice."""
     assert _plan(jobs.settlement_point_dart(spark, str(data_dir / "sf0.001"))).count("Exchange hashpartitioning") == 1
+
+
+def test_curated_files_keep_curves_together(spark, scratch):
+    """Prices arrive hour by hour; sorted by curve, a date's file repeats names and times closely and stays small."""
+    obs = spark.createDataFrame([(c, TS(2023, 1, d, h), float(c)) for d in (1, 2) for h in range(24) for c in (3, 1, 2)], SCHEMAS["price_obs"])
+    curves = spark.createDataFrame([(c, f"P{c}", 60, "DAM") for c in (1, 2)], SCHEMAS["price_curves"])
+    placed, aside = ingest.ingest_price_obs(spark, obs, curves, f"{scratch}/t")
+    assert (placed.count(), aside.count()) == (96, 48)
+    files = list(Path(f"{scratch}/t/data").glob("*/date=*/*.parquet"))
+    assert len(files) == 2
+    for file in files:
+        keys = [(r.pcid, r.start_time) for r in spark.read.parquet(str(file)).collect()]
+        assert keys == sorted(keys) and len(keys) == 72
