@@ -107,6 +107,11 @@ def real_time_hub_hours(price_obs: DataFrame, price_curves: DataFrame,
         *_hub_columns(F.col("value"), F.col("settlement_point"), hubs, "rt"))
 
 
+def hub_curves(price_curves: DataFrame, pattern: str = codes.HUB_PATTERN) -> DataFrame:
+    """The DA and RT curves of hub-like points, which all hub datasets come from."""
+    return price_curves.where(F.col("settlement_point").like(pattern) & (_market(*codes.DAY_AHEAD) | _market(*codes.REAL_TIME)))
+
+
 def hub_observations(price_obs: DataFrame, price_curves: DataFrame,
                      pattern: str = codes.HUB_PATTERN) -> DataFrame:
     """Start time and market (``is_rt``) of every clean DA and RT observation of hub-like points."""

@@ -9,6 +9,7 @@ mistake, gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,16 @@ class HourlyDatasets:
         if dates:
             self._table(name).replace(rows.withColumn("date", F.to_date("start_time")), dates)
 
+    def hub_prices(self, prices: DataFrame) -> DataFrame:
+        """The observations of ``prices`` that the price datasets use, kept as a table.
+
+        Each delivery looks at observations several times. Those of hubs are few
+        among all, so deliveries taken from this table needn't pass over the rest.
+        """
+        path = f"{self.path}/hub_prices/{uuid.uuid4().hex}"
+        prices.join(sp.hub_curves(self.price_curves).select("pcid"), "pcid", "left_semi").write.parquet(path)
+        return self.spark.read.schema(prices.schema).parquet(path)
+
     def apply_prices(self, delivery: DataFrame, prices: DataFrame) -> None:
         """Bring the price datasets up to date with ``delivery``; ``prices`` is
         every price observation so far, the delivery included."""

@@ -60,6 +60,21 @@ def test_tables_equal_datasets_after_each_delivery(spark, scratch):
     assert totals["real_time_hub_prices", dt.date(2021, 3, 7)] == (24, 0, 0.0)
 
 
+def test_deliveries_pass_over_hub_prices_only(spark, scratch):
+    """Prices of other points, by far the most, are left behind once."""
+    hub = next(iter(codes.HUBS))
+    curves = spark.createDataFrame([(1, hub, 60, "DAM"), (2, hub, 15, "RTM"), (3, "ELSEWHERE", 15, "RTM"), (4, hub, 15, "DAM")],
+                                   "pcid long, settlement_point string, interval_minutes int, market_type string")
+    rows = [(1, at(5, 3), 20.0), (1, at(5, 3), 20.0), (2, at(5, 3), 10.0), (2, at(6, 1), None)]
+    every = spark.createDataFrame(rows + [(p, at(5, h), 1.0) for p in (3, 4, 9) for h in range(24)], PRICES)
+    tables = HourlyDatasets(spark, f"{scratch}/datasets", curves, spark.createDataFrame([], "fcid long, type string"))
+    used = tables.hub_prices(every)
+    assert sorted(map(str, used.collect())) == sorted(map(str, spark.createDataFrame(rows, PRICES).collect()))
+    tables.apply_prices(used, used)
+    for name in ("day_ahead_hub_prices", "real_time_hub_prices", "dart_spread"):
+        assert compare_frames(tables.read(name).drop("date").toPandas(), getattr(sp, name)(every, curves).toPandas()) is None, name
+
+
 def made_up_loads(days=120, zones=3):
     rng = np.random.default_rng(5)
     day = np.repeat(np.arange(days), 24)
