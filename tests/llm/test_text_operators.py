@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import (
     bpe, language, mixing, near_duplicates, quality, repeated_bytes, substrings, token_files, top_scores, toxicity)
+from gridlens.llm.segments import SegmentEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, words long"
 
@@ -211,6 +212,16 @@ def test_packed_ids_come_back(bits):
     assert (token_files.unpack(token_files.pack(ids, bits), bits, len(ids)) == ids).all()
 
 
+def test_common_segments_are_encoded_once():
+    """Texts that take turns with two vocabularies, half a million words in all."""
+    encoded = []
+    encode = SegmentEncoder(lambda segments: encoded.extend(segments) or [s.encode() for s in segments])
+    texts = [" ".join(f"{kind}{i}" for i in range(255_000)) for kind in "ab"]
+    for text in texts * 3:
+        assert encode([text]) == [text.encode()]
+    assert len(encoded) == len(set(encoded)) == 510_000
+
+
 def test_token_files_hold_all_documents_in_order(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
