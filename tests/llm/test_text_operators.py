@@ -222,6 +222,21 @@ def test_common_segments_are_encoded_once():
     assert len(encoded) == len(set(encoded)) == 510_000
 
 
+def test_words_are_looked_up_before_the_next_text_is_split():
+    """So only one text's words take room at a time. A text's first word differs from the same after a space."""
+    known = []
+
+    class Watched(SegmentEncoder):
+        def split(self, text):
+            known.append(len(self.memory[0]))
+            return super().split(text)
+
+    encode = Watched(lambda segments: [f"<{s}>".encode() for s in segments], limit=3)
+    for _ in range(3):
+        assert encode(["a b", "b a b", "", " a  b "]) == [b"<a>< b>", b"<b>< a>< b>", b"<>", b"<>< a >< b >"]
+    assert known[:4] == [0, 2, 4, 5]
+
+
 def test_token_files_hold_all_documents_in_order(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
