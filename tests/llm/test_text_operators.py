@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import (
     bpe, language, mixing, near_duplicates, quality, repeated_bytes, substrings, token_files, top_scores, toxicity)
+from gridlens.llm.byte_level import TextEncoder
 from gridlens.llm.segments import SegmentEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, words long"
@@ -237,6 +238,27 @@ def test_words_are_looked_up_before_the_next_text_is_split():
     assert known[:4] == [0, 2, 4, 5]
 
 
+def test_tokenizer_sees_a_word_once_whatever_sign_follows(monkeypatch):
+    seen = []
+    encode, plain = TextEncoder(tokenizer("byte_bpe_50k.json")), TextEncoder.encode
+    monkeypatch.setattr(TextEncoder, "encode", lambda self, new: seen.extend(new) or plain(self, new))
+    for text in ("a word, a word. a word", "a word! a word\nword"):
+        assert encode([text])[0].tolist() == encode.tokenizer.encode(text).ids
+    assert sorted(seen) == [b"\nword", b" a", b" word", b"!", b",", b".", b"a"]
+
+
+@pytest.mark.parametrize("limit", [50, 500_000])
+def test_texts_of_odd_characters_are_encoded_as_by_the_library(limit):
+    rng = random.Random(limit)
+    odd = [*" \n\t\x1c\x85\xa0\u2003\u3000\u200b\x00a7_$.,'\u2014\u201cé²½🙂ა", " ", "  ", "\r\n", "e\u0301", "Don", "'t", "'re", "日本", "<|endoftext|>"]
+    encode = TextEncoder(tokenizer("byte_bpe_50k.json"), limit)
+    for _ in range(20):
+        texts = [None, "", *("".join(rng.choices(odd, k=rng.randint(1, 14))) for _ in range(500))]
+        found = encode.tokenizer.encode_batch([t or "" for t in texts])
+        assert [ids.tolist() for ids in encode(texts)] == [e.ids for e in found]
+    assert [len(ids) for ids in encode([None, ""])] == [0, 0] and encode([]) == []
+
+
 def test_token_files_hold_all_documents_in_order(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
